@@ -10,7 +10,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerline.operators import marts, refine
+from ledgerline.operators import audit, geo, marts, quality, refine
+from ledgerline.schema import DEFAULT_BATCH_SIZE, DEFAULT_FRAUD_RATIO, DEFAULT_TARGET_ROWS
 from ledgerline.sources.readers import read_table
 
 
@@ -124,3 +125,109 @@ def top_account_join(spark: SparkSession, root: str) -> DataFrame:
     """Silver rows of the 100 largest payers, joined to the top list by broadcast."""
     rows = silver(spark, root)
     return marts.top_account_join(rows, marts.top_accounts(rows, 100), "broadcast")
+
+
+# Audits
+
+
+def late_arrivals(spark: SparkSession, root: str) -> DataFrame:
+    """Loads that reopen days an earlier load had already passed."""
+    return audit.late_arrivals(landed(spark, root))
+
+
+def label_corrections(spark: SparkSession, root: str) -> DataFrame:
+    """Keys whose fraud label changed between deliveries."""
+    return audit.label_corrections(landed(spark, root))
+
+
+def duplicate_key_report(spark: SparkSession, root: str) -> DataFrame:
+    """Keys Bronze holds more than once."""
+    return audit.duplicate_key_report(landed(spark, root))
+
+
+def type_collision_report(spark: SparkSession, root: str) -> DataFrame:
+    """Keys shared by rows of different types."""
+    return audit.type_collision_report(landed(spark, root))
+
+
+def load_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Rows, drops, distinct keys and fraud rows per landed load."""
+    return audit.load_audit(landed(spark, root))
+
+
+def balance_mismatch_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Silver rows whose balances break the balance rule."""
+    return audit.balance_mismatch_rows(silver(spark, root))
+
+
+def account_skew_report(spark: SparkSession, root: str) -> DataFrame:
+    """The twenty payers with the most landed rows."""
+    return audit.account_skew_report(landed(spark, root), 20)
+
+
+def orphan_accounts(spark: SparkSession, root: str) -> DataFrame:
+    """Accounts Silver names that the account table lacks."""
+    return audit.orphan_accounts(silver(spark, root), read_table(spark, root, "accounts"))
+
+
+def upscale_fidelity(spark: SparkSession, root: str) -> DataFrame:
+    """Type shares and mean amounts of the typed seed against the raw output."""
+    return audit.upscale_fidelity(
+        seed_cast_schema(spark, root), read_table(spark, root, "txn_raw")
+    )
+
+
+def upscale_resume_plan(spark: SparkSession, root: str) -> DataFrame:
+    """Batches a rerun with the default upscale parameters must still write."""
+    return audit.upscale_resume_plan(
+        spark,
+        read_table(spark, root, "batch_log"),
+        DEFAULT_TARGET_ROWS,
+        DEFAULT_FRAUD_RATIO,
+        DEFAULT_BATCH_SIZE,
+    )
+
+
+# Geography
+
+
+def enrich_with_geo(spark: SparkSession, root: str) -> DataFrame:
+    """Payer and receiver zones and regions of every Silver row."""
+    return geo.enrich_with_geo(
+        silver(spark, root), read_table(spark, root, "accounts"), read_table(spark, root, "geo_zones")
+    )
+
+
+def fraud_rate_by_geo(spark: SparkSession, root: str) -> DataFrame:
+    """Fraud rate per payer home zone."""
+    return geo.fraud_rate_by_geo(
+        silver(spark, root), read_table(spark, root, "accounts"), read_table(spark, root, "geo_zones")
+    )
+
+
+def fraud_rate_by_region(spark: SparkSession, root: str) -> DataFrame:
+    """Fraud rate per payer region and day."""
+    return geo.fraud_rate_by_region(
+        silver(spark, root), read_table(spark, root, "accounts"), read_table(spark, root, "geo_zones")
+    )
+
+
+# Quality
+
+
+def raw_quality_checks(spark: SparkSession, root: str) -> DataFrame:
+    """Checks on the raw output."""
+    return quality.raw_quality_checks(read_table(spark, root, "txn_raw"))
+
+
+def bronze_quality_checks(spark: SparkSession, root: str) -> DataFrame:
+    """Checks on Bronze against the raw output."""
+    return quality.bronze_quality_checks(landed(spark, root), read_table(spark, root, "txn_raw"))
+
+
+def gold_quality_checks(spark: SparkSession, root: str) -> DataFrame:
+    """Checks on the Gold marts against Silver."""
+    rows = silver(spark, root)
+    return quality.gold_quality_checks(
+        marts.day_type_summary(rows), marts.top_accounts(rows, 100), rows, 100
+    )
