@@ -10,8 +10,18 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerline.operators import audit, geo, marts, quality, refine
-from ledgerline.schema import DEFAULT_BATCH_SIZE, DEFAULT_FRAUD_RATIO, DEFAULT_TARGET_ROWS
+from pyspark.sql import functions as F
+
+from ledgerline.operators import audit, features, geo, marts, merge, quality, refine
+from ledgerline.schema import (
+    CHANNEL_ADDED_AT,
+    DEFAULT_BATCH_SIZE,
+    DEFAULT_FRAUD_RATIO,
+    DEFAULT_MERGE_CUTOFF,
+    DEFAULT_SPLIT_STEP,
+    DEFAULT_TARGET_ROWS,
+    SILVER_COLUMNS,
+)
 from ledgerline.sources.readers import read_table
 
 
@@ -231,3 +241,67 @@ def gold_quality_checks(spark: SparkSession, root: str) -> DataFrame:
     return quality.gold_quality_checks(
         marts.day_type_summary(rows), marts.top_accounts(rows, 100), rows, 100
     )
+
+
+# Merge
+
+
+def _keyed_loads(spark: SparkSession, root: str, cutoff, before: bool) -> DataFrame:
+    rows = landed(spark, root)
+    when = F.col("ingest_timestamp") < F.lit(cutoff)
+    rows = rows.where(when if before else ~when)
+    return refine.dedup_by_key(refine.add_transaction_id(rows))
+
+
+def merge_upsert(spark: SparkSession, root: str) -> DataFrame:
+    """Bronze keyed and deduplicated before the default cutoff, upserted with later loads."""
+    target = _keyed_loads(spark, root, DEFAULT_MERGE_CUTOFF, True)
+    source = _keyed_loads(spark, root, DEFAULT_MERGE_CUTOFF, False)
+    return merge.merge_upsert(target, source)
+
+
+def merge_schema_evolution(spark: SparkSession, root: str) -> DataFrame:
+    """An upsert whose target predates the channel column; the column is added."""
+    target = _keyed_loads(spark, root, CHANNEL_ADDED_AT, True).drop("channel")
+    source = _keyed_loads(spark, root, CHANNEL_ADDED_AT, False)
+    return merge.merge_upsert(target, source).select(*SILVER_COLUMNS)
+
+
+def merge_metrics(spark: SparkSession, root: str) -> DataFrame:
+    """Rows the default upsert updates, inserts and leaves untouched."""
+    target = _keyed_loads(spark, root, DEFAULT_MERGE_CUTOFF, True)
+    source = _keyed_loads(spark, root, DEFAULT_MERGE_CUTOFF, False)
+    return merge.merge_metrics(target, source)
+
+
+# Features
+
+
+def row_features(spark: SparkSession, root: str) -> DataFrame:
+    """Amount, balance changes and hour of day per Silver row."""
+    return features.row_features(silver(spark, root))
+
+
+def one_hot_type(spark: SparkSession, root: str) -> DataFrame:
+    """Type indicator columns per Silver row."""
+    return features.one_hot_type(silver(spark, root))
+
+
+def rolling_account_count(spark: SparkSession, root: str) -> DataFrame:
+    """Payer transactions in the 24 hours up to each Silver row."""
+    return features.rolling_account_count(silver(spark, root), 24)
+
+
+def gold_features(spark: SparkSession, root: str) -> DataFrame:
+    """The previous day's Gold figures of the same type for each Silver row."""
+    return features.gold_features(silver(spark, root))
+
+
+def time_split(spark: SparkSession, root: str) -> DataFrame:
+    """Silver rows split at step 576 into training and test periods."""
+    return features.time_split(silver(spark, root), DEFAULT_SPLIT_STEP)
+
+
+def fraud_feature_table(spark: SparkSession, root: str) -> DataFrame:
+    """The model's training table built from Silver."""
+    return features.fraud_feature_table(silver(spark, root))

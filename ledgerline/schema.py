@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import types as T
 
 # The 11 columns of the transaction layout, in table order.
@@ -65,3 +67,11 @@ DEFAULT_TOP_N = 100
 
 # Step cut between the training and the test period of the fraud model.
 DEFAULT_SPLIT_STEP = 576
+
+# Load-time cut between the older loads a Silver table was built from and newer ones.
+DEFAULT_MERGE_CUTOFF = datetime(2026, 2, 25, tzinfo=timezone.utc)
+# Load-time from which Bronze rows carry the channel column.
+CHANNEL_ADDED_AT = datetime(2026, 2, 19, tzinfo=timezone.utc)
+
+# Column order of the Silver table.
+SILVER_COLUMNS = TXN_COLUMNS + LOAD_COLUMNS + ["channel", KEY_COLUMN]
