@@ -12,17 +12,27 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pyspark.sql import functions as F
 
-from ledgerline.operators import audit, features, geo, marts, merge, quality, refine
+from ledgerline.operators import audit, augment, features, geo, marts, merge, model, quality, refine
+from ledgerline.plans import jobs
 from ledgerline.schema import (
     CHANNEL_ADDED_AT,
     DEFAULT_BATCH_SIZE,
     DEFAULT_FRAUD_RATIO,
     DEFAULT_MERGE_CUTOFF,
+    DEFAULT_SEED,
     DEFAULT_SPLIT_STEP,
     DEFAULT_TARGET_ROWS,
     SILVER_COLUMNS,
+    TXN_COLUMNS,
 )
-from ledgerline.sources.readers import read_table
+from ledgerline.session import checkpoint, work_path
+from ledgerline.sources.readers import (
+    read_table,
+    table_path,
+    with_dense_row_index,
+    with_file_row_id,
+)
+from ledgerline.streaming import bronze_stream, silver_stream
 
 
 def landed(spark: SparkSession, root: str) -> DataFrame:
@@ -305,3 +315,151 @@ def time_split(spark: SparkSession, root: str) -> DataFrame:
 def fraud_feature_table(spark: SparkSession, root: str) -> DataFrame:
     """The model's training table built from Silver."""
     return features.fraud_feature_table(silver(spark, root))
+
+
+# Augmentation
+
+
+def _raw_with_ids(spark: SparkSession, root: str) -> DataFrame:
+    return with_file_row_id(read_table(spark, root, "txn_raw")).select(*TXN_COLUMNS, "row_id")
+
+
+def bootstrap_resample(spark: SparkSession, root: str) -> DataFrame:
+    """Ten times the raw output's rows, drawn uniformly with replacement."""
+    raw = with_dense_row_index(read_table(spark, root, "txn_raw")).select(*TXN_COLUMNS, "row_index")
+    n = 10 * raw.agg(F.count(F.lit(1))).first()[0]
+    return augment.bootstrap_resample(raw, n, DEFAULT_SEED, "row_index", TXN_COLUMNS)
+
+
+def approx_resample(spark: SparkSession, root: str) -> DataFrame:
+    """The raw output grown three-fold, each row repeated a Poisson number of times."""
+    return augment.approx_resample(_raw_with_ids(spark, root), 3.0, DEFAULT_SEED).select(*TXN_COLUMNS)
+
+
+def inject_labels(spark: SparkSession, root: str) -> DataFrame:
+    """The raw output with fraud labels redrawn at a ratio of 0.005."""
+    return augment.inject_labels(_raw_with_ids(spark, root), DEFAULT_FRAUD_RATIO, DEFAULT_SEED).select(
+        *TXN_COLUMNS
+    )
+
+
+def recompute_balances(spark: SparkSession, root: str) -> DataFrame:
+    """The raw output with balances after each move recomputed."""
+    return augment.recompute_balances(read_table(spark, root, "txn_raw")).select(*TXN_COLUMNS)
+
+
+def inject_skew(spark: SparkSession, root: str) -> DataFrame:
+    """The raw output with 30% of payers reassigned to one hot account."""
+    return augment.inject_skew(_raw_with_ids(spark, root), "C1000000007", 0.3, DEFAULT_SEED).select(
+        *TXN_COLUMNS
+    )
+
+
+# Jobs
+
+
+def upscale_job(spark: SparkSession, root: str) -> DataFrame:
+    """Grow the typed seed to 5,000,000 rows in batches of 500,000; returns the raw table."""
+    work = work_path(spark, "upscale")
+    jobs.upscale_job(
+        spark,
+        table_path(root, "txn_seed"),
+        f"{work}/raw",
+        f"{work}/batch_log",
+        DEFAULT_TARGET_ROWS,
+        DEFAULT_FRAUD_RATIO,
+        DEFAULT_BATCH_SIZE,
+        DEFAULT_SEED,
+    )
+    return jobs.read_raw(spark, f"{work}/raw")
+
+
+def bronze_job(spark: SparkSession, root: str) -> DataFrame:
+    """Land the raw output into a new Bronze table; returns the rows of the load."""
+    work = work_path(spark, "bronze")
+    return jobs.bronze_job(spark, table_path(root, "txn_raw"), f"{work}/bronze")
+
+
+def bronze_stream_ingest(spark: SparkSession, root: str) -> DataFrame:
+    """Land the raw output into a new Bronze table through a file stream."""
+    work = work_path(spark, "bronze-stream")
+    return bronze_stream.run_bronze_stream(
+        spark, root, f"{work}/bronze", f"{work}/checkpoint", file_pattern="txn_raw.parquet"
+    )
+
+
+def silver_job(spark: SparkSession, root: str) -> DataFrame:
+    """Upsert all of Bronze into a new Silver table; returns the table."""
+    work = work_path(spark, "silver")
+    jobs.silver_job(spark, table_path(root, "txn_landed"), f"{work}/silver")
+    return jobs.read_silver(spark, f"{work}/silver")
+
+
+def silver_incremental_merge(spark: SparkSession, root: str) -> DataFrame:
+    """Build Silver from loads before the default cutoff, then merge only the later loads."""
+    work = work_path(spark, "silver-incremental")
+    bronze = table_path(root, "txn_landed")
+    jobs.silver_job(spark, bronze, f"{work}/silver", until=DEFAULT_MERGE_CUTOFF)
+    jobs.silver_job(spark, bronze, f"{work}/silver", since=DEFAULT_MERGE_CUTOFF)
+    return jobs.read_silver(spark, f"{work}/silver")
+
+
+def silver_stream_upsert(spark: SparkSession, root: str) -> DataFrame:
+    """Keep a new Silver table current from Bronze read as a stream; returns the table."""
+    work = work_path(spark, "silver-stream")
+    return silver_stream.run_silver_stream(
+        spark, root, f"{work}/silver", f"{work}/checkpoint", file_pattern="txn_landed.parquet"
+    )
+
+
+def gold_job(spark: SparkSession, root: str) -> DataFrame:
+    """Publish the Gold marts from Silver; returns the day-and-type rows."""
+    work = work_path(spark, "gold")
+    return jobs.gold_job(spark, silver(spark, root), f"{work}/gold", 100)
+
+
+def gold_incremental_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """Gold built from loads before the cutoff, refreshed for the days later loads touch."""
+    work = work_path(spark, "gold-incremental")
+    older = landed(spark, root).where(F.col("ingest_timestamp") < F.lit(DEFAULT_MERGE_CUTOFF))
+    jobs.gold_job(spark, refine.silver_rows(older), f"{work}/gold", 100)
+    return jobs.gold_incremental_refresh(spark, landed(spark, root), f"{work}/gold", DEFAULT_MERGE_CUTOFF)
+
+
+# Model
+
+
+def _feature_table(spark: SparkSession, root: str) -> DataFrame:
+    return checkpoint(features.fraud_feature_table(checkpoint(silver(spark, root))))
+
+
+def fraud_model_train_job(spark: SparkSession, root: str) -> DataFrame:
+    """Train a random forest on the training period; returns its test metrics."""
+    work = work_path(spark, "model")
+    return jobs.fraud_model_train_job(
+        spark, _feature_table(spark, root), f"{work}/model", f"{work}/metrics", "forest"
+    )
+
+
+def fraud_batch_score_job(spark: SparkSession, root: str) -> DataFrame:
+    """Train a model, then score every unscored Silver row into a new predictions table."""
+    work = work_path(spark, "scoring")
+    table = _feature_table(spark, root)
+    jobs.fraud_model_train_job(spark, table, f"{work}/model", f"{work}/metrics", "forest")
+    return jobs.fraud_batch_score_job(spark, table, f"{work}/model", f"{work}/predictions")
+
+
+def train_fraud_forest(spark: SparkSession, root: str) -> DataFrame:
+    """Random-forest fraud probabilities for the test period."""
+    return model.train_and_score(_feature_table(spark, root), "forest", DEFAULT_SEED)
+
+
+def train_fraud_gbt(spark: SparkSession, root: str) -> DataFrame:
+    """Boosted-trees fraud probabilities for the test period."""
+    return model.train_and_score(_feature_table(spark, root), "gbt", DEFAULT_SEED)
+
+
+def evaluate_fraud_model(spark: SparkSession, root: str) -> DataFrame:
+    """Confusion counts, precision, recall, F1 and AUC of the forest on the test period."""
+    scored = model.train_and_score(_feature_table(spark, root), "forest", DEFAULT_SEED)
+    return model.evaluate_fraud_model(scored, 0.5)
