@@ -327,8 +327,8 @@ p AS (SELECT * FROM (
       WHERE rn = 1),
 s AS (SELECT transaction_id, count(*) AS deliveries,
              count(DISTINCT coalesce(CAST(isFraud AS VARCHAR), 'null')) AS labels,
-             arg_min(isFraud, ingest_timestamp, 1)[1] AS first_label,
-             arg_max(isFraud, ingest_timestamp, 1)[1] AS final_label,
+             first(isFraud ORDER BY ingest_timestamp) AS first_label,
+             last(isFraud ORDER BY ingest_timestamp) AS final_label,
              min(ingest_timestamp) AS first_ingest, max(ingest_timestamp) AS final_ingest
       FROM p GROUP BY transaction_id)
 SELECT transaction_id, first_label, final_label, first_ingest, final_ingest, deliveries
