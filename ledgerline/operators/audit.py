@@ -26,6 +26,8 @@ from ledgerline.session import broadcast_if_small
 
 # Most loads whose high marks are broadcast back to the rows.
 MAX_LOADS = 1_000_000
+# Largest account table broadcast to filter account ids.
+MAX_BROADCAST_ACCOUNTS = 2_000_000
 
 
 def late_arrivals(landed: DataFrame) -> DataFrame:
@@ -220,7 +222,7 @@ def orphan_accounts(silver: DataFrame, accounts: DataFrame) -> DataFrame:
         .groupBy("role", "account_id")
         .agg(F.count(F.lit(1)).alias("row_count"))
     )
-    known = accounts.select("account_id")
+    known = broadcast_if_small(accounts.select("account_id"), MAX_BROADCAST_ACCOUNTS)
     return counts.join(known, "account_id", "left_anti").select("role", "account_id", "row_count")
 
 

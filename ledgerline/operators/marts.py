@@ -64,6 +64,11 @@ def fraud_summary(silver: DataFrame) -> DataFrame:
     )
 
 
+def sort_by_day_and_type(mart: DataFrame) -> DataFrame:
+    """A day-and-type mart ordered by day, then type, for display or a sorted export."""
+    return mart.orderBy(F.col("day_bucket").asc_nulls_first(), F.col("type").asc_nulls_first())
+
+
 def account_volume(silver: DataFrame, account_col: str = "nameOrig") -> DataFrame:
     """Total amount and row count per account, compared as exact strings."""
     return silver.groupBy(account_col).agg(

@@ -147,6 +147,12 @@ def top_account_join(spark: SparkSession, root: str) -> DataFrame:
     return marts.top_account_join(rows, marts.top_accounts(rows, 100), "broadcast")
 
 
+def top_account_join_shuffle(spark: SparkSession, root: str) -> DataFrame:
+    """The same rows as ``top_account_join`` by a sort-merge join that shuffles both sides."""
+    rows = silver(spark, root)
+    return marts.top_account_join(rows, marts.top_accounts(rows, 100), "merge")
+
+
 # Audits
 
 
@@ -247,7 +253,7 @@ def bronze_quality_checks(spark: SparkSession, root: str) -> DataFrame:
 
 def gold_quality_checks(spark: SparkSession, root: str) -> DataFrame:
     """Checks on the Gold marts against Silver."""
-    rows = silver(spark, root)
+    rows = checkpoint(silver(spark, root))
     return quality.gold_quality_checks(
         marts.day_type_summary(rows), marts.top_accounts(rows, 100), rows, 100
     )
