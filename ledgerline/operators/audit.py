@@ -21,6 +21,7 @@ from ledgerline.operators.refine import (
     key_missing,
     latest_first_order,
     prepare_silver_input,
+    survivor_order_key,
 )
 from ledgerline.session import broadcast_if_small
 
@@ -112,22 +113,19 @@ def duplicate_key_report(landed: DataFrame) -> DataFrame:
 def type_collision_report(landed: DataFrame) -> DataFrame:
     """Keys whose rows carry more than one type, with the type Silver keeps.
 
-    Both the survivor and the per-key type set are window functions over the same key
-    partitioning, so the report costs a single shuffle.
+    One aggregation per key gathers the type set, the row count and, with ``min_by`` on the
+    survivor order, the kept type. It combines map-side, so even a key repeated by a third
+    of all rows reaches the final task as one partial row per map task.
     """
     keyed = prepare_silver_input(landed)
-    ordered = Window.partitionBy("transaction_id").orderBy(*latest_first_order(keyed))
-    whole = Window.partitionBy("transaction_id")
     return (
-        keyed.withColumns(
-            {
-                "_rn": F.row_number().over(ordered),
-                "types": F.array_sort(F.collect_set("type").over(whole)),
-                "row_count": F.count(F.lit(1)).over(whole),
-            }
+        keyed.groupBy("transaction_id")
+        .agg(
+            F.array_sort(F.collect_set("type")).alias("types"),
+            F.count(F.lit(1)).alias("row_count"),
+            F.min_by("type", survivor_order_key(keyed)).alias("kept_type"),
         )
-        .where((F.col("_rn") == 1) & (F.size("types") > 1))
-        .select("transaction_id", "types", "row_count", F.col("type").alias("kept_type"))
+        .where(F.size("types") > 1)
     )
 
 

@@ -1,7 +1,7 @@
 """Geography: attach home zones and regions to transactions and rate fraud by zone or region.
 
 The account dimension grows with the data, so it is broadcast only after a row-count check;
-beyond it the joins shuffle and adaptive execution splits partitions of hot accounts. The
+beyond it the joins shuffle, with the rows of hot accounts salted over several tasks. The
 rate reports first reduce Silver to one row per account (and day) map-side, so the join to
 the dimension never sees a hot key.
 """
@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerline.operators.joins import join_on_key
 from ledgerline.operators.marts import fraud_rate, with_day_bucket
 from ledgerline.operators.refine import SILVER_ROWS_SQL
 from ledgerline.session import broadcast_if_small
@@ -33,24 +34,21 @@ def enrich_with_geo(silver: DataFrame, accounts: DataFrame, zones: DataFrame) ->
     Ids match exactly: no trimming or case folding. A missing account or zone id gives NULL
     zone and region; an unknown zone keeps its id and has a NULL region.
     """
-    geo = broadcast_if_small(
-        account_zones(accounts, zones).select("account_id", "zone_id", "region"),
-        MAX_BROADCAST_ACCOUNTS,
-    )
+    geo = account_zones(accounts, zones).select("account_id", "zone_id", "region")
     orig = geo.select(
-        F.col("account_id").alias("_orig"),
+        "account_id",
         F.col("zone_id").alias("orig_zone_id"),
         F.col("region").alias("orig_region"),
     )
     dest = geo.select(
-        F.col("account_id").alias("_dest"),
+        "account_id",
         F.col("zone_id").alias("dest_zone_id"),
         F.col("region").alias("dest_region"),
     )
     rows = silver.select("transaction_id", "nameOrig", "nameDest")
+    with_orig = join_on_key(rows, orig, "nameOrig", "account_id", "left", MAX_BROADCAST_ACCOUNTS)
     return (
-        rows.join(orig, rows["nameOrig"] == orig["_orig"], "left")
-        .join(dest, rows["nameDest"] == dest["_dest"], "left")
+        join_on_key(with_orig, dest, "nameDest", "account_id", "left", MAX_BROADCAST_ACCOUNTS)
         .select(
             "transaction_id",
             "nameOrig",

@@ -92,6 +92,21 @@ def latest_first_order(df: DataFrame, key: str = KEY_COLUMN) -> list[Column]:
     return order
 
 
+def survivor_order_key(df: DataFrame, key: str = KEY_COLUMN) -> Column:
+    """A struct whose smallest value marks the surviving row, for use with ``min_by``.
+
+    It encodes ``latest_first_order``: the negated load time first (a NULL load time last),
+    then the other columns in table order; struct comparison puts NULL fields first.
+    """
+    parts: list[Column] = []
+    if "ingest_timestamp" in df.columns:
+        parts.append(
+            F.coalesce(-F.unix_micros("ingest_timestamp"), F.lit(2**63 - 1)).alias("_latest")
+        )
+    parts += [F.col(c) for c in df.columns if c not in (key, "ingest_timestamp")]
+    return F.struct(*parts)
+
+
 def dedup_by_key(df: DataFrame, key: str = KEY_COLUMN) -> DataFrame:
     """Keep one row per key: the latest delivery, ties settled by ``latest_first_order``.
 
