@@ -34,14 +34,24 @@ def check_merge_schema(target: DataFrame, source: DataFrame) -> None:
 
 
 def unique_source_key(source: DataFrame, key: str = KEY_COLUMN) -> DataFrame:
-    """The source with its key guarded: a key held by several rows fails the query.
+    """The source with its key guarded: if any key is held by several rows, reading the
+    result fails.
 
-    The duplicate count is a window on the key, so its shuffle is the one the merge needs.
+    Duplicates are found by a per-key count that combines map-side (so even a key copied
+    into a third of all rows costs one partial row per task) and enter the plan as a
+    scalar subquery, evaluated once.
     """
-    dups = F.count(F.lit(1)).over(Window.partitionBy(key))
+    duplicated = (
+        source.where(F.col(key).isNotNull())
+        .groupBy(key)
+        .agg(F.count(F.lit(1)).alias("_rows"))
+        .where(F.col("_rows") > 1)
+        .agg(F.count(F.lit(1)))
+        .scalar()
+    )
     guarded: Column = F.when(
-        F.col(key).isNotNull() & (dups > 1),
-        F.raise_error(F.concat(F.lit("merge source holds several rows for key "), F.col(key))),
+        duplicated > 0,
+        F.raise_error(F.lit(f"merge source holds several rows for one {key}")),
     ).otherwise(F.col(key))
     return source.withColumn(key, guarded)
 
