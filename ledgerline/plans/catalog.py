@@ -310,7 +310,7 @@ def rolling_account_count(spark: SparkSession, root: str) -> DataFrame:
 
 def gold_features(spark: SparkSession, root: str) -> DataFrame:
     """The previous day's Gold figures of the same type for each Silver row."""
-    return features.gold_features(silver(spark, root))
+    return features.gold_features(checkpoint(silver(spark, root)))
 
 
 def time_split(spark: SparkSession, root: str) -> DataFrame:
@@ -320,7 +320,7 @@ def time_split(spark: SparkSession, root: str) -> DataFrame:
 
 def fraud_feature_table(spark: SparkSession, root: str) -> DataFrame:
     """The model's training table built from Silver."""
-    return features.fraud_feature_table(silver(spark, root))
+    return features.fraud_feature_table(checkpoint(silver(spark, root)))
 
 
 # Augmentation
