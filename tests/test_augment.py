@@ -14,11 +14,19 @@ from tests.frames import data_dir
 
 def _rows(n):
     types = ["CASH_IN", "CASH_OUT", "DEBIT", "PAYMENT", "TRANSFER"]
-    return [
+    rows = [
         (i % 700, types[i % 5], float(i), f"C{i % 37}", 100.0, 0.0, f"M{i % 11}", 5.0, 6.0,
          1 if i % 50 == 0 else 0, 0)
-        for i in range(n)
+        for i in range(n - 4)
+    ]
+    # odd rows: NULLs, NaN, a negative amount and an unknown type
+    rows += [
+        (None, None, None, None, None, None, None, None, None, None, None),
+        (-1, "CASH_IN", float("nan"), "C1", None, None, "M1", None, None, None, 1),
+        (0, "REVERSAL", -5.0, "C1 ", 0.0, 0.0, None, 0.0, 0.0, 0, 0),
+        (743, "payment", 1e7, "C2", 1e-4, 0.0, "M2", 0.0, 0.0, 1, 0),
     ]
+    return rows
 
 
 def _write(spark, tmp_path, n=3000, files=3):
@@ -44,6 +52,7 @@ def test_bootstrap_exact_count_bounds_and_partitioning(spark, tmp_path):
         return augment.bootstrap_resample(indexed, 32_000, 7, "row_index", TXN_COLUMNS)
 
     first = draw().collect()
+    assert any(r.step is None for r in first)
     old = spark.conf.get("spark.sql.files.maxPartitionBytes")
     spark.conf.set("spark.sql.files.maxPartitionBytes", "2048")
     try:
@@ -51,11 +60,12 @@ def test_bootstrap_exact_count_bounds_and_partitioning(spark, tmp_path):
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", old)
     assert len(first) == 32_000
-    assert Counter(map(tuple, first)) == Counter(map(tuple, second))
+    assert Counter(map(str, first)) == Counter(map(str, second))
     n, big_n = 32_000, 3200
-    per_amount = Counter(r.amount for r in first)
+    per_amount = Counter(str(r.amount) for r in first)
     assert max(per_amount.values()) <= 2 * (12 + 4 * n / big_n)
-    p = 0.2
+    source = spark.read.parquet(path)
+    p = source.where(F.col("type") == "PAYMENT").count() / source.count()
     share = sum(1 for r in first if r.type == "PAYMENT") / n
     assert abs(share - p) <= 4 * math.sqrt(p * (1 - p) / n)
 
@@ -67,8 +77,8 @@ def test_approx_resample_size_and_reproducibility(spark, tmp_path):
     n = out.count()
     assert abs(n - 3 * 3200) <= 4 * math.sqrt(3 * 3200)
     again = augment.approx_resample(with_file_row_id(spark.read.parquet(path)), 3.0, 11)
-    assert sorted(map(tuple, out.select(*TXN_COLUMNS).collect())) == sorted(
-        map(tuple, again.select(*TXN_COLUMNS).collect())
+    assert sorted(map(str, out.select(*TXN_COLUMNS).collect())) == sorted(
+        map(str, again.select(*TXN_COLUMNS).collect())
     )
 
 
