@@ -12,7 +12,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pyspark.sql import functions as F
 
-from ledgerline.operators import audit, augment, features, geo, marts, merge, model, quality, refine
+from ledgerline.operators import (
+    audit,
+    augment,
+    features,
+    geo,
+    marts,
+    merge,
+    model,
+    quality,
+    refine,
+    risk,
+)
 from ledgerline.plans import jobs
 from ledgerline.schema import (
     CHANNEL_ADDED_AT,
@@ -469,3 +480,21 @@ def evaluate_fraud_model(spark: SparkSession, root: str) -> DataFrame:
     """Confusion counts, precision, recall, F1 and AUC of the forest on the test period."""
     scored = model.train_and_score(_feature_table(spark, root), "forest", DEFAULT_SEED)
     return model.evaluate_fraud_model(scored, 0.5)
+
+
+# Account risk
+
+
+def fraud_rate_by_account_status(spark: SparkSession, root: str) -> DataFrame:
+    """Fraud rate per payer account status and KYC tier."""
+    return risk.fraud_rate_by_account_status(silver(spark, root), read_table(spark, root, "accounts"))
+
+
+def activity_before_opening(spark: SparkSession, root: str) -> DataFrame:
+    """Silver rows dated before their payer's or receiver's account was opened."""
+    return risk.activity_before_opening(silver(spark, root), read_table(spark, root, "accounts"))
+
+
+def channel_daily_mix(spark: SparkSession, root: str) -> DataFrame:
+    """Rows, amount and fraud rate per day and channel over Silver."""
+    return risk.channel_daily_mix(silver(spark, root))

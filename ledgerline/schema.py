@@ -55,6 +55,9 @@ KEY_COLUMN = "transaction_id"
 # The five accepted transaction types, in the order the one-hot columns use.
 ACCEPTED_TYPES = ["CASH_IN", "CASH_OUT", "DEBIT", "PAYMENT", "TRANSFER"]
 
+# Start of the hour counter: step 1 is the first hour after this instant.
+STEP_ORIGIN = datetime(2026, 2, 1, tzinfo=timezone.utc)
+
 # Hours in one day bucket.
 HOURS_PER_DAY = 24
 
