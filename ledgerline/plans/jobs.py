@@ -371,6 +371,32 @@ def gold_incremental_refresh(
     return summary
 
 
+def gold_refresh_from_silver(
+    spark: SparkSession, silver_path: str, gold_root: str, days: DataFrame
+) -> DataFrame:
+    """Recompute the day marts for ``days`` from the day-partitioned Silver table.
+
+    The day list (one row per touched day, so small) turns into a partition filter: only
+    those Silver partitions are read, and only those Gold partitions are rewritten.
+    """
+    touched = [r[0] for r in days.select("day_bucket").distinct().collect()]
+    known = [d for d in touched if d is not None]
+    pick = F.col("day_bucket").isin(known) if known else F.lit(False)
+    if len(known) < len(touched):
+        pick = pick | F.col("day_bucket").isNull()
+    rows = spark.read.option("mergeSchema", "true").parquet(silver_path).where(pick)
+    summary = checkpoint(marts.day_type_summary(rows.drop("day_bucket")))
+    sinks.overwrite_partitions(
+        summary.select("day_bucket", "type", "transaction_count", "total_amount", "avg_amount"),
+        f"{gold_root}/daily_metrics", "day_bucket", ["type"],
+    )
+    sinks.overwrite_partitions(
+        summary.select("day_bucket", "type", "transaction_count", "fraud_count", "fraud_rate"),
+        f"{gold_root}/fraud_summary", "day_bucket", ["type"],
+    )
+    return summary
+
+
 # Model
 
 

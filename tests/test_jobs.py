@@ -67,6 +67,22 @@ def test_gold_marts_are_partitioned_and_refresh_is_exact(spark, tmp_path):
     assert "PartitionFilters: [isnotnull(day_bucket" in pruned._jdf.queryExecution().executedPlan().toString()
 
 
+def test_incremental_silver_then_gold_from_silver_partitions(spark, tmp_path):
+    bronze = f"{data_dir('sf0.001')}/txn_landed.parquet"
+    landed = spark.read.parquet(bronze)
+    silver, gold = str(tmp_path / "silver"), str(tmp_path / "gold")
+    jobs.silver_job(spark, bronze, silver, until=DEFAULT_MERGE_CUTOFF)
+    jobs.gold_job(spark, jobs.read_silver(spark, silver), gold, 100)
+    jobs.silver_job(spark, bronze, silver, since=DEFAULT_MERGE_CUTOFF)
+    expected = refine.silver_rows(landed)
+    ok, msg = same_rows(rows_of(jobs.read_silver(spark, silver), SILVER_COLUMNS), rows_of(expected, SILVER_COLUMNS))
+    assert ok, msg
+    jobs.gold_refresh_from_silver(spark, silver, gold, jobs.touched_days(landed, DEFAULT_MERGE_CUTOFF))
+    full = marts.day_type_summary(expected)
+    ok, msg = same_rows(rows_of(jobs.read_gold_summary(spark, gold), full.columns), rows_of(full, full.columns))
+    assert ok, msg
+
+
 def test_upscale_resume_equals_clean_run(spark, tmp_path):
     seed = f"{data_dir('sf0.001')}/txn_seed.parquet"
     args = dict(num_rows=2500, fraud_ratio=0.01, batch_size=1000, seed=9)
