@@ -12,6 +12,7 @@ from ledgerline.sources.readers import with_dense_row_index, with_file_row_id
 from tests.frames import data_dir
 
 
+# Accounts, amounts and labels below are made up for the tests.
 def _rows(n):
     types = ["CASH_IN", "CASH_OUT", "DEBIT", "PAYMENT", "TRANSFER"]
     rows = [

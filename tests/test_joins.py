@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from ledgerline.operators import joins, refine
 
 
+# Accounts, amounts and labels below are made up for the tests.
 def test_salted_join_equals_plain_join_with_a_hot_key(spark):
     fact = spark.range(20_000).select(
         F.when(F.col("id") % 3 == 0, F.lit("HOT")).otherwise(F.concat(F.lit("K"), (F.col("id") % 50).cast("string"))).alias("k"),

@@ -5,6 +5,7 @@ from datetime import datetime
 
 from ledgerline.operators import audit, features, geo, marts, refine
 
+# Accounts, amounts and labels below are made up for the tests.
 SILVER = (
     "transaction_id string, step int, type string, amount double, nameOrig string, "
     "oldbalanceOrg double, newbalanceOrig double, nameDest string, oldbalanceDest double, "

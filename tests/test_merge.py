@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.operators import merge, refine
 
+# Accounts, amounts and labels below are made up for the tests.
 SCHEMA = "nameOrig string, nameDest string, step bigint, amount double, type string"
 BASE = [("C1", "D1", 1, 100.0, "PAYMENT"), ("C2", "D2", 1, 200.0, "TRANSFER"),
         ("C3", "D3", 1, 300.0, "CASH_OUT")]

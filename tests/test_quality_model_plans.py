@@ -12,6 +12,7 @@ from ledgerline.schema import TXN_SCHEMA
 from tests.frames import data_dir
 
 
+# Accounts, amounts and labels below are made up for the tests.
 def _checks(df):
     return {r.check: (r.observed, r.passed) for r in df.collect()}
 

@@ -12,6 +12,7 @@ from ledgerline.operators import refine
 from ledgerline.schema import TXN_COLUMNS, TXN_SCHEMA
 
 
+# Accounts, amounts and labels below are made up for the tests.
 def test_text_parsing_is_strict(spark):
     values = [" 12 ", "12.5", "true", "", "+5", "-1", "99999999999", None, " 1.0E7", "NaN", "n/a",
               "-5.00", ".5", "1.5d", "0x10", "Infinity", "1.0E-4"]
