@@ -20,6 +20,8 @@ from ledgerline.session import broadcast_if_small
 
 # Largest indexed input broadcast to the draws instead of shuffling both sides.
 MAX_BROADCAST_SEED = 1_000_000
+# Draws generated per task.
+DRAWS_PER_TASK = 5_000_000
 
 
 def draw_rows(
@@ -42,7 +44,8 @@ def draw_rows(
     if input_rows <= 0:
         raise ValueError("cannot resample an empty table")
     spark = indexed.sparkSession
-    picks = spark.range(start, end).select(
+    tasks = max(spark.sparkContext.defaultParallelism, -(-(end - start) // DRAWS_PER_TASK))
+    picks = spark.range(start, end, 1, tasks).select(
         F.col("id").alias(id_col),
         F.floor(uniform(seed, "pick", F.col("id")) * F.lit(input_rows)).cast("bigint").alias("_pick"),
     )

@@ -250,7 +250,7 @@ def upsert_table(
     else:
         raise ValueError(f"unknown merge preference {prefer!r}")
     staged = work_path(spark, "staged-merge")
-    merged.write.partitionBy(partition_col).parquet(staged)
+    sinks.replace_partitioned(merged, staged, partition_col)
     sinks.overwrite_partitions(
         spark.read.option("mergeSchema", "true").parquet(staged), table_path, partition_col
     )
