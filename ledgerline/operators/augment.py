@@ -91,10 +91,14 @@ def poisson_thresholds(mean: float, tail: float = 1e-15) -> tuple[int, list[floa
 
 
 def poisson_count(mean: float, u: Column) -> Column:
-    """A Poisson(``mean``) count from a uniform draw ``u`` by inverting the distribution."""
+    """A Poisson(``mean``) count from a uniform draw ``u`` by inverting the distribution:
+    ``k0`` plus the number of cumulative probabilities at or below ``u``. It is a sum of
+    comparisons, so it compiles into the generated code of the stage."""
     k0, cdf = poisson_thresholds(mean)
-    below = F.filter(F.array(*[F.lit(c) for c in cdf]), lambda c: c <= u)
-    return (F.lit(k0) + F.size(below)).cast("int")
+    count = F.lit(k0)
+    for c in cdf:
+        count = count + (u >= F.lit(c)).cast("int")
+    return count.cast("int")
 
 
 def approx_resample(df: DataFrame, fraction: float, seed: int, row_id: str = "row_id") -> DataFrame:
@@ -103,10 +107,11 @@ def approx_resample(df: DataFrame, fraction: float, seed: int, row_id: str = "ro
     The output has about ``fraction`` times the input rows. No shuffle is needed: every
     row's count comes from its own id.
     """
-    k = poisson_count(fraction, uniform(seed, "poisson", F.col(row_id)))
-    return df.withColumn("_k", k).where(F.col("_k") > 0).select(
+    drawn = df.withColumn("_u", uniform(seed, "poisson", F.col(row_id)))
+    counted = drawn.withColumn("_k", poisson_count(fraction, F.col("_u"))).where(F.col("_k") > 0)
+    return counted.select(
         "*", F.explode(F.array_repeat(F.lit(0), F.col("_k"))).alias("_copy")
-    ).drop("_k", "_copy")
+    ).drop("_u", "_k", "_copy")
 
 
 def inject_labels(df: DataFrame, ratio: float, seed: int, row_id: str = "row_id") -> DataFrame:
