@@ -11,6 +11,21 @@ from pyspark.sql import functions as F
 # A dimension is broadcast only when it has at most this many rows.
 DEFAULT_BROADCAST_ROWS = 1_000_000
 
+# Session settings suggested for large clusters; the library never sets them itself.
+# Adaptive execution coalesces small shuffle partitions, splits skewed join partitions and
+# turns joins into broadcasts when a side proves small at run time; 256 MB targets keep
+# tasks large enough to amortise scheduling yet small enough not to spill.
+SCALE_SETTINGS = {
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.shuffle.partitions": "4000",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.parquet.compression.codec": "zstd",
+    "spark.sql.sources.partitionOverwriteMode": "static",
+}
+
 
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``.
