@@ -47,13 +47,14 @@ def read_seed_csv(
 
 
 def with_file_row_id(df: DataFrame, name: str = "row_id") -> DataFrame:
-    """Add a 64-bit row identity from the source file path and the row's position in it.
+    """Add a 64-bit row identity from the source file's name and the row's position in it.
 
     It needs the ``_metadata`` column of a file scan, so call it directly on the result of
-    ``spark.read``. The value does not depend on how the scan is split into partitions.
+    ``spark.read``. The value does not depend on how the scan is split into partitions,
+    nor on the folder the table is read from.
     """
     return df.withColumn(
-        name, F.xxhash64(F.col("_metadata.file_path"), F.col("_metadata.row_index"))
+        name, F.xxhash64(F.col("_metadata.file_name"), F.col("_metadata.row_index"))
     )
 
 
