@@ -15,6 +15,10 @@ from pyspark.sql import functions as F
 from ledgerline.functions.columns import day_bucket, hour_of_day
 from ledgerline.operators.refine import SILVER_ROWS_SQL
 from ledgerline.schema import ACCEPTED_TYPES, DEFAULT_TOP_N
+from ledgerline.session import broadcast_if_small
+
+# Largest top list the broadcast join ships to every task.
+MAX_BROADCAST_TOP = 1_000_000
 
 
 def with_day_bucket(df: DataFrame, step: str = "step") -> DataFrame:
@@ -211,13 +215,14 @@ def flag_large_transfers(silver: DataFrame, threshold: float = 200_000.0) -> Dat
 def top_account_join(silver: DataFrame, top: DataFrame, method: str = "broadcast") -> DataFrame:
     """Silver rows of the listed top accounts, with ``top_nameOrig`` beside them.
 
-    ``method`` picks the physical join: ``broadcast`` ships the bounded top-N list to every
-    task and reads Silver without a shuffle; ``merge`` forces a sort-merge join, shuffling
-    both sides on the account. The rows are the same either way.
+    ``method`` picks the physical join: ``broadcast`` ships the top list to every task and
+    reads Silver without a shuffle (after checking the list has at most
+    ``MAX_BROADCAST_TOP`` rows); ``merge`` forces a sort-merge join, shuffling both sides on
+    the account. The rows are the same either way.
     """
     listed = top.select(F.col("nameOrig").alias("top_nameOrig"))
     if method == "broadcast":
-        listed = F.broadcast(listed)
+        listed = broadcast_if_small(listed, MAX_BROADCAST_TOP)
     elif method == "merge":
         listed = listed.hint("merge")
     else:

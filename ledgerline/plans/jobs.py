@@ -31,12 +31,15 @@ from ledgerline.schema import (
     SILVER_COLUMNS,
     TXN_COLUMNS,
 )
-from ledgerline.session import checkpoint, work_path
+from ledgerline.session import broadcast_if_small, checkpoint, work_path
 from ledgerline.sources import sinks
 from ledgerline.sources.readers import read_parquet, with_dense_row_index
 
 log = logging.getLogger("ledgerline.jobs")
 
+# Most touched day buckets broadcast to select the rows of those days.
+MAX_TOUCHED_DAYS = 1_000_000
+
 # Columns of the upscale batch log, one entry per batch event.
 BATCH_LOG_SCHEMA = T.StructType(
     [
@@ -338,7 +341,7 @@ def touched_days(landed: DataFrame, cutoff: datetime) -> DataFrame:
 def rows_in_days(df: DataFrame, days: DataFrame) -> DataFrame:
     """Rows of ``df`` whose day bucket is one of ``days`` (NULL matching NULL)."""
     dated = with_day_bucket(df) if "day_bucket" not in df.columns else df
-    small = F.broadcast(days.withColumnRenamed("day_bucket", "_day"))
+    small = broadcast_if_small(days.withColumnRenamed("day_bucket", "_day"), MAX_TOUCHED_DAYS)
     return dated.join(small, dated["day_bucket"].eqNullSafe(small["_day"]), "left_semi")
 
 
