@@ -59,3 +59,15 @@ def test_survivor_order_key_agrees_with_dedup(spark):
         ).collect()
     }
     assert by_window == by_min == {"a": "X", "b": "Z", "c": "P"}
+
+
+def test_rolling_count_salted_path_matches_broadcast_path(spark, monkeypatch):
+    from ledgerline.operators import features
+
+    # made-up payer bursts: one payer dominates one hour
+    rows = [(f"t{i}", 5 if i % 2 else 6 + i % 30, "C1" if i % 3 else f"C{i % 7}") for i in range(3000)]
+    silver = spark.createDataFrame(rows, "transaction_id string, step int, nameOrig string")
+    small = {r.transaction_id: r.rolling_count for r in features.rolling_account_count(silver).collect()}
+    monkeypatch.setattr(features, "MAX_ROLLED_BROADCAST", 0)
+    salted = {r.transaction_id: r.rolling_count for r in features.rolling_account_count(silver).collect()}
+    assert small == salted and len(small) == 3000
