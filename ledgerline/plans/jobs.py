@@ -234,12 +234,14 @@ def upsert_table(
     contains ``step``, so a key never changes day). The merged partitions are staged in the
     shared folder first, because Spark cannot overwrite a path the same query reads.
     ``prefer='source'`` replaces matched rows whole; ``prefer='latest'`` keeps the latest
-    delivery across both sides. Without a table, the source becomes the table.
+    delivery across both sides. Without a table, the source becomes the table. Otherwise the
+    source is checkpointed first, so its day list, key checks and merge read it once.
     """
     source = with_day_bucket(source) if partition_col not in source.columns else source
     if not table_exists(spark, table_path):
         sinks.replace_partitioned(source, table_path, partition_col)
         return
+    source = checkpoint(source)
     days = [r[0] for r in source.select(partition_col).distinct().collect()]
     known = [d for d in days if d is not None]
     pick = F.col(partition_col).isin(known) if known else F.lit(False)
