@@ -46,6 +46,7 @@ def build_parser() -> argparse.ArgumentParser:
     p.add_argument("--fraud-ratio", type=float, default=_env("FRAUD_RATIO", DEFAULT_FRAUD_RATIO, float))
     p.add_argument("--batch-size", type=int, default=_env("BATCH_SIZE", DEFAULT_BATCH_SIZE, int))
     p.add_argument("--seed", type=int, default=DEFAULT_SEED)
+    p.add_argument("--rows-per-job", type=int, default=100_000_000)
 
     p = sub.add_parser("bronze", help="append the raw table to Bronze with lineage")
     p.add_argument("--raw", required=True)
@@ -109,7 +110,7 @@ def run(spark: SparkSession, args: argparse.Namespace) -> None:
     if args.job == "upscale":
         jobs.upscale_job(
             spark, args.seed_path, args.raw, args.log, args.rows, args.fraud_ratio,
-            args.batch_size, args.seed, args.seed_format,
+            args.batch_size, args.seed, args.seed_format, args.rows_per_job,
         ).show()
     elif args.job == "bronze":
         jobs.bronze_job(spark, args.raw, args.bronze, args.load_time, args.source_path)

@@ -37,6 +37,9 @@ from ledgerline.sources.readers import read_parquet, with_dense_row_index
 
 log = logging.getLogger("ledgerline.jobs")
 
+# Rows the upscale job writes per Spark job (whole batches, each its own partition).
+DEFAULT_ROWS_PER_JOB = 100_000_000
+
 # Most touched day buckets broadcast to select the rows of those days.
 MAX_TOUCHED_DAYS = 1_000_000
 
@@ -85,23 +88,33 @@ def typed_seed(spark: SparkSession, seed_path: str, seed_format: str = "parquet"
     return refine.cast_schema(indexed).select("row_index", *TXN_COLUMNS)
 
 
-def _log_batch(
-    spark: SparkSession, log_path: str, run_id: int, batch_id: int, status: str, params: dict
+def _log_batches(
+    spark: SparkSession,
+    log_path: str,
+    run_id: int,
+    batch_ids: list[int],
+    status: str,
+    params: dict,
 ) -> None:
+    """Append one log entry per batch id (a handful of rows built on the driver)."""
     now = datetime.now(timezone.utc)
-    row = (
-        time.time_ns() // 1000,
-        run_id,
-        batch_id,
-        params["num_rows"],
-        float(params["fraud_ratio"]),
-        params["batch_size"],
-        status,
-        now,
-        params["seed_path"],
-        params["seed"],
-    )
-    sinks.append(spark.createDataFrame([row], BATCH_LOG_SCHEMA), log_path)
+    first_id = time.time_ns() // 1000
+    rows = [
+        (
+            first_id + i,
+            run_id,
+            batch_id,
+            params["num_rows"],
+            float(params["fraud_ratio"]),
+            params["batch_size"],
+            status,
+            now,
+            params["seed_path"],
+            params["seed"],
+        )
+        for i, batch_id in enumerate(batch_ids)
+    ]
+    sinks.append(spark.createDataFrame(rows, BATCH_LOG_SCHEMA).coalesce(1), log_path)
 
 
 def remaining_batches(
@@ -137,14 +150,17 @@ def upscale_job(
     batch_size: int = DEFAULT_BATCH_SIZE,
     seed: int = DEFAULT_SEED,
     seed_format: str = "parquet",
+    rows_per_job: int = DEFAULT_ROWS_PER_JOB,
 ) -> DataFrame:
     """Grow the seed to ``num_rows`` rows, written in ``ceil(num_rows / batch_size)``
     batches to ``raw_path`` (one ``batch_id`` partition each).
 
-    Each finished batch is recorded in ``log_path`` with all parameters. A rerun with the
-    same parameters skips finished batches; a batch rewrites only its own partition, so a
-    crash between the write and the log entry just rewrites identical rows. A fresh run
-    replaces the whole folder on its first batch. Returns the rows per ``isFraud`` value.
+    Batches are the unit of progress: each finished batch is recorded in ``log_path`` with
+    all parameters, and a rerun with the same parameters skips finished batches. Several
+    batches (about ``rows_per_job`` rows) are written by one Spark job, each into its own
+    partition, and logged once the job commits; a crash before the log entry just rewrites
+    identical rows. A fresh run replaces the whole folder with its first job. Returns the
+    rows per ``isFraud`` value.
     """
     params = {
         "num_rows": int(num_rows),
@@ -159,19 +175,24 @@ def upscale_job(
         seed_rows_df = checkpoint(typed_seed(spark, seed_path, seed_format))
         seed_rows = seed_rows_df.agg(F.count(F.lit(1))).first()[0]
         run_id = time.time_ns() // 1000
-        for i, batch_id in enumerate(todo):
-            start = batch_id * batch_size
-            end = min(num_rows, start + batch_size)
-            _log_batch(spark, log_path, run_id, batch_id, "started", params)
-            rows = augment.upscale_rows(
-                seed_rows_df, start, end, seed, seed_rows, fraud_ratio
-            ).drop("sample_id").withColumn("batch_id", F.lit(batch_id))
+        per_job = max(1, rows_per_job // batch_size)
+        for i in range(0, len(todo), per_job):
+            group = todo[i : i + per_job]
+            start = group[0] * batch_size
+            end = min(num_rows, (group[-1] + 1) * batch_size)
+            _log_batches(spark, log_path, run_id, group, "started", params)
+            rows = (
+                augment.upscale_rows(seed_rows_df, start, end, seed, seed_rows, fraud_ratio)
+                .withColumn("batch_id", F.floor(F.col("sample_id") / F.lit(batch_size)).cast("int"))
+                .where(F.col("batch_id").isin(group))
+                .drop("sample_id")
+            )
             if i == 0 and not resumed:
                 sinks.replace_partitioned(rows, raw_path, "batch_id")
             else:
                 sinks.overwrite_partitions(rows, raw_path, "batch_id")
-            _log_batch(spark, log_path, run_id, batch_id, "done", params)
-            log.info("upscale: batch %d written (%d rows)", batch_id, end - start)
+            _log_batches(spark, log_path, run_id, group, "done", params)
+            log.info("upscale: batches %d-%d written", group[0], group[-1])
     report = marts.label_distribution(read_raw(spark, raw_path))
     for row in report.collect():
         log.info("upscale: isFraud=%s rows=%d", row["isFraud"], row["row_count"])

@@ -93,14 +93,15 @@ def test_upscale_resume_equals_clean_run(spark, tmp_path):
     assert clean.count() == 2500
     # a run that stopped after its first batch: its log shows only batch 0 done
     b = str(tmp_path / "b")
-    jobs.upscale_job(spark, seed, f"{b}/raw", f"{b}/log", **args)
+    jobs.upscale_job(spark, seed, f"{b}/raw", f"{b}/log", rows_per_job=1000, **args)
+    assert spark.read.parquet(f"{b}/log").where("status = 'done'").count() == 3
     spark.read.parquet(f"{b}/log").where("batch_id = 0").write.parquet(f"{b}/partial-log")
     todo, resumed = jobs.remaining_batches(
         spark, f"{b}/partial-log",
         {"num_rows": 2500, "fraud_ratio": 0.01, "batch_size": 1000, "seed": 9, "seed_path": seed},
     )
     assert todo == [1, 2] and resumed
-    jobs.upscale_job(spark, seed, f"{b}/raw", f"{b}/partial-log", **args)
+    jobs.upscale_job(spark, seed, f"{b}/raw", f"{b}/partial-log", rows_per_job=1000, **args)
     ok, msg = same_rows(rows_of(clean, TXN_COLUMNS), rows_of(jobs.read_raw(spark, f"{b}/raw"), TXN_COLUMNS))
     assert ok, msg
     assert jobs.remaining_batches(
