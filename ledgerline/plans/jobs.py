@@ -235,9 +235,19 @@ def bronze_job(
 # Silver
 
 
-def read_silver(spark: SparkSession, silver_path: str) -> DataFrame:
-    """The Silver table in its column order, columns added by later merges last."""
-    table = spark.read.option("mergeSchema", "true").parquet(silver_path)
+def read_silver(
+    spark: SparkSession, silver_path: str, schema: T.StructType | None = None
+) -> DataFrame:
+    """The Silver table in its column order, columns added by later merges last.
+
+    Without ``schema`` the file schemas are merged, which reads every file footer; callers
+    that know the table's schema can pass it to skip that, and files lacking a column then
+    read it as NULL.
+    """
+    reader = spark.read.schema(schema) if schema is not None else spark.read.option(
+        "mergeSchema", "true"
+    )
+    table = reader.parquet(silver_path)
     extra = [c for c in table.columns if c not in SILVER_COLUMNS and c != "day_bucket"]
     return table.select(*[c for c in SILVER_COLUMNS if c in table.columns], *extra)
 
