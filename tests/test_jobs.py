@@ -140,6 +140,12 @@ def test_silver_stream_keeps_latest_delivery_when_loads_arrive_out_of_order(spar
     expected = refine.silver_rows(landed)
     ok, msg = same_rows(rows_of(out, SILVER_COLUMNS), rows_of(expected, SILVER_COLUMNS))
     assert ok, msg
+    # a restart from the checkpoint finds nothing new; a replay from scratch changes nothing
+    want = rows_of(expected, SILVER_COLUMNS)
+    for checkpoint_dir in (cp, str(tmp_path / "cp2")):
+        table = silver_stream.run_silver_stream(spark, incoming, silver, checkpoint_dir)
+        ok, msg = same_rows(rows_of(table, SILVER_COLUMNS), want)
+        assert ok, msg
 
 
 def test_batch_scoring_never_scores_twice(spark, tmp_path):
