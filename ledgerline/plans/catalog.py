@@ -432,7 +432,7 @@ def silver_stream_upsert(spark: SparkSession, root: str) -> DataFrame:
 def gold_job(spark: SparkSession, root: str) -> DataFrame:
     """Publish the Gold marts from Silver; returns the day-and-type rows."""
     work = work_path(spark, "gold")
-    return jobs.gold_job(spark, silver(spark, root), f"{work}/gold", 100)
+    return jobs.gold_job(spark, checkpoint(silver(spark, root)), f"{work}/gold", 100)
 
 
 def gold_incremental_refresh(spark: SparkSession, root: str) -> DataFrame:
