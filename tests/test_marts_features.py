@@ -160,3 +160,24 @@ def test_dedup_is_idempotent_on_landed_rows(spark):
     assert once.first().type == "DEBIT"
     report = audit.type_collision_report(landed).first()
     assert report.types == ["DEBIT", "PAYMENT"] and report.kept_type == "DEBIT" and report.row_count == 3
+
+
+def test_upscale_resume_plan_counts_only_matching_done_entries(spark):
+    schema = (
+        "log_id bigint, run_id bigint, batch_id int, num_rows bigint, fraud_ratio double, "
+        "batch_size bigint, status string"
+    )
+    rows = [
+        (1, 1, 0, 1000, 0.005, 300, "started"),
+        (2, 1, 0, 1000, 0.005, 300, "done"),
+        (3, 1, 0, 1000, 0.005, 300, "done"),
+        (4, 1, 1, 1000, 0.005, 300, "failed"),
+        (5, 2, 2, 1000, 0.01, 300, "done"),
+        (6, 3, 3, 1000, 0.005, 300, "done"),
+    ]
+    log = spark.createDataFrame(rows, schema)
+    plan = audit.upscale_resume_plan(spark, log, 1000, 0.005, 300).orderBy("batch_id").collect()
+    assert [tuple(r) for r in plan] == [(1, 300, 300), (2, 600, 300)]
+    done_all = spark.createDataFrame([(i, 1, i, 1000, 0.005, 300, "done") for i in range(4)], schema)
+    assert audit.upscale_resume_plan(spark, done_all, 1000, 0.005, 300).count() == 0
+    assert audit.upscale_resume_plan(spark, log, 1000, 0.005, 400).count() == 3

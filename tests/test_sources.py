@@ -63,3 +63,9 @@ def test_sort_by_day_and_type(spark):
 def test_text_rows_schema_is_the_layout(spark):
     df = spark.createDataFrame([], TXN_SCHEMA)
     assert refine.read_text_layout(df).columns == TXN_COLUMNS
+
+
+def test_zorder_key_interleaves_bits(spark):
+    df = spark.createDataFrame([(0, 0), (1, 0), (0, 1), (1, 1), (2, 0), (3, 3)], "a int, b int")
+    keys = [r.k for r in df.select(sinks.zorder_key([F.col("a"), F.col("b")], bits=2).alias("k")).collect()]
+    assert keys == [0, 1, 2, 3, 4, 15]
