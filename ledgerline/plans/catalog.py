@@ -39,6 +39,7 @@ from ledgerline.schema import (
 from ledgerline.session import checkpoint, work_path
 from ledgerline.sources.readers import (
     read_table,
+    stream_location,
     table_path,
     with_dense_row_index,
     with_file_row_id,
@@ -400,8 +401,9 @@ def bronze_job(spark: SparkSession, root: str) -> DataFrame:
 def bronze_stream_ingest(spark: SparkSession, root: str) -> DataFrame:
     """Land the raw output into a new Bronze table through a file stream."""
     work = work_path(spark, "bronze-stream")
+    folder, pattern = stream_location(spark, root, "txn_raw")
     return bronze_stream.run_bronze_stream(
-        spark, root, f"{work}/bronze", f"{work}/checkpoint", file_pattern="txn_raw.parquet"
+        spark, folder, f"{work}/bronze", f"{work}/checkpoint", file_pattern=pattern
     )
 
 
@@ -424,8 +426,9 @@ def silver_incremental_merge(spark: SparkSession, root: str) -> DataFrame:
 def silver_stream_upsert(spark: SparkSession, root: str) -> DataFrame:
     """Keep a new Silver table current from Bronze read as a stream; returns the table."""
     work = work_path(spark, "silver-stream")
+    folder, pattern = stream_location(spark, root, "txn_landed")
     return silver_stream.run_silver_stream(
-        spark, root, f"{work}/silver", f"{work}/checkpoint", file_pattern="txn_landed.parquet"
+        spark, folder, f"{work}/silver", f"{work}/checkpoint", file_pattern=pattern
     )
 
 

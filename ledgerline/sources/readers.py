@@ -18,6 +18,20 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
+def stream_location(spark: SparkSession, root: str, name: str) -> tuple[str, str | None]:
+    """Folder and file-name glob that make table ``name`` under ``root`` a file stream.
+
+    A table stored as a folder is streamed as that folder; a table stored as a single file
+    is streamed from ``root`` with a glob matching only its file name.
+    """
+    path = table_path(root, name)
+    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    fs = jvm_path.getFileSystem(spark._jsc.hadoopConfiguration())
+    if fs.getFileStatus(jvm_path).isDirectory():
+        return path, None
+    return root.rstrip("/"), f"{name}.parquet"
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read table ``name`` under ``root``; a missing path is an error."""
     return read_parquet(spark, table_path(root, name))

@@ -161,3 +161,16 @@ def test_batch_scoring_never_scores_twice(spark, tmp_path):
     assert stored.count() == stored.select("transaction_id").distinct().count()
     bad = stored.where((F.col("prediction") == 1) != (F.col("fraud_probability") >= 0.5)).count()
     assert bad == 0
+
+
+def test_stream_queries_read_file_or_folder_tables(spark, tmp_path):
+    root = str(tmp_path / "tables")
+    spark.read.parquet(f"{data_dir('sf0.001')}/txn_raw.parquet").repartition(3).write.parquet(
+        f"{root}/txn_raw.parquet"
+    )
+    assert catalog.bronze_stream_ingest(spark, root).count() == spark.read.parquet(
+        f"{root}/txn_raw.parquet"
+    ).count()
+    assert catalog.bronze_stream_ingest(spark, data_dir("sf0.001")).count() == spark.read.parquet(
+        f"{data_dir('sf0.001')}/txn_raw.parquet"
+    ).count()
