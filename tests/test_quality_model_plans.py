@@ -104,3 +104,19 @@ def test_top_k_keeps_per_task_limits(spark):
     root = data_dir("sf0.001")
     assert "TakeOrderedAndProject" in _plan(catalog.top_accounts(spark, root))
     assert "WindowGroupLimit" in _plan(catalog.top_accounts_per_day(spark, root))
+
+
+def test_small_merge_filters_the_target_without_shuffling_it(spark):
+    from ledgerline.operators import merge
+
+    target = refine.add_transaction_id(
+        spark.read.parquet(f"{data_dir('sf0.001')}/txn_landed.parquet")
+    ).drop("channel")
+    source = target.limit(5)
+    plan = _plan(merge.merge_upsert(target.where("step > 100"), source))
+    assert "BroadcastHashJoin" in plan and "LeftAnti" in plan
+
+
+def test_dedup_thins_copies_before_the_shuffle(spark):
+    plan = _plan(catalog.silver(spark, data_dir("sf0.001")))
+    assert "WindowGroupLimit" in plan and "Partial" in plan
