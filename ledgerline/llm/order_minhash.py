@@ -22,6 +22,8 @@ POSITION_BITS = 24
 # Neighbouring documents are found within ranges of keys of about this many documents.
 RANGE_ROWS = 500
 MAX_RANGES = 16_000
+# Characters of text in one task: its k-mers then take some 100 MB and are sorted in memory.
+TASK_CHARS = 4_000_000
 
 
 def kmer_hashes(text: Column) -> Column:
@@ -86,7 +88,8 @@ def with_neighbours(df: DataFrame) -> DataFrame:
     Adds ``range``, ``rank`` (order within it), ``guest`` and ``next_text``. The first row of a
     range is also a guest at the end of the range before, and the very first at the very end.
     """
-    ranges = max(1, min(MAX_RANGES, df.count() // RANGE_ROWS))
+    size = df.agg(F.count(F.lit(1)).alias("rows"), F.sum(F.length("text").cast("long")).alias("chars")).first()
+    ranges = max(1, min(MAX_RANGES, size.rows // RANGE_ROWS))
     shares = [i / ranges for i in range(1, ranges)] or [0.5]
     cuts, cut_list = F.col("cuts"), df.agg(F.percentile_approx("key", shares, 4 * MAX_RANGES)).scalar()
     steps = F.array(*[F.lit(1 << n) for n in reversed(range(MAX_RANGES.bit_length()))])
@@ -107,7 +110,8 @@ def with_neighbours(df: DataFrame) -> DataFrame:
     placed = (
         ranged.join(F.broadcast(firsts), "key", "left")
         .withColumn("place", F.explode(F.when(F.col("host").isNull(), F.array(own)).otherwise(F.array(own, guest))))
-        .select("key", "text", "place.range", "place.guest")
+        .select("key", "text", F.coalesce("place.range", F.lit(0)).alias("range"), "place.guest")
+        .repartition((size.chars or 0) // TASK_CHARS + 1, "range")
     )
     order = Window.partitionBy("range").orderBy("guest", "key", F.xxhash64("text"))
     return placed.select("*", F.row_number().over(order).alias("rank"), F.lead("text").over(order).alias("next_text"))
@@ -131,10 +135,12 @@ def edited_fingerprints(df: DataFrame, key: str = "doc_id", text: str = "text")
     base = placed.withColumn("edited", edited)
     ids = ["range", "rank"]
     versions = F.when(F.col("guest"), F.array("text")).otherwise(F.array("text", "edited"))
-    slots = order_minhash(base.select(*ids, F.posexplode(versions).alias("version", "text")), [*ids, "version"], "text")
-    pairs = slots.groupBy(*ids).agg(
-        F.max(F.when(F.col("version") == 0, F.col("slots"))).alias("own"),
-        F.max(F.when(F.col("version") == 1, F.col("slots"))).alias("changed"),
+    both = base.select(*ids, F.posexplode(versions).alias("version", "text"))
+    # The two versions of a text are texts of their own, with even and odd numbers.
+    slots = order_minhash(both.select("range", (F.col("rank") * 2 + F.col("version")).alias("number"), "text"), ["range", "number"], "text")
+    pairs = slots.groupBy("range", F.floor(F.col("number") / 2).cast("int").alias("rank")).agg(
+        F.max(F.when(F.col("number") % 2 == 0, F.col("slots"))).alias("own"),
+        F.max(F.when(F.col("number") % 2 == 1, F.col("slots"))).alias("changed"),
     )
     facts = base.select(*ids, "guest", "key", "n_chars", F.sha2("edited", 256).alias("edited_sha256"))
     after = Window.partitionBy("range").orderBy("rank")
