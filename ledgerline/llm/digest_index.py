@@ -69,7 +69,7 @@ def as_rows(digests: pd.Series) -> np.ndarray:
 def looked_up(known: pd.DataFrame, new: pd.DataFrame) -> pd.DataFrame:
     """The groups of both tables, which have one row for each digest, with members merged."""
     if known.empty or new.empty:
-        return pd.concat([known, new])
+        return new if known.empty else known
     old, own = as_rows(known["digest"]), as_rows(new["digest"])
     index = PerfectHash(old)
     order = np.empty(len(old), "int64")
@@ -116,13 +116,14 @@ def repeated_texts(df: DataFrame, is_known, key: str = "doc_id", text: str = "te
     shares = rows.count() // DIGESTS_PER_INDEX + 1
     share = F.pmod(F.conv(F.substring(F.hex("digest"), 1, 12), 16, 10).cast("long"), F.lit(shares))
     old = digest_groups(rows.where(known)).withColumn("share", share)
-    new = digest_groups(rows.where(~known)).withColumn("share", share)
+    # Both sides come from one table; a name of its own keeps their columns apart in the plan.
+    new = digest_groups(rows.where(~known)).withColumn("share", share).withColumnRenamed("digest", "new_digest")
     columns = ["digest", "group_size", "keep_key", "keep_row"]
     groups = (
         old.groupBy("share")
         .cogroup(new.groupBy("share"))
         .applyInPandas(
-            lambda a, b: looked_up(a[columns], b[columns]),
+            lambda old, new: looked_up(old, new.rename(columns={"new_digest": "digest"}))[columns],
             "digest binary, group_size long, keep_key long, keep_row long",
         )
     )

@@ -13,9 +13,11 @@ from pyspark.sql import functions as F
 from ledgerline.llm import (
     cotraining,
     digest_index,
+    jaccard_join,
     order_minhash,
     pattern_packing,
     prefix_bpe,
+    repeated_passages,
     sequence_matrices,
     token_counts,
     url_rules,
@@ -75,6 +77,11 @@ def good_labels(spark: SparkSession, folder: str) -> DataFrame:
     return table(spark, folder, "labels").select("doc_id", good.alias("good"))
 
 
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of near-duplicates each document belongs to, named by its smallest id."""
+    return jaccard_join.similar_groups(table(spark, folder, "documents"))
+
+
 def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Digests of every document's token ids and of the text they decode to."""
     docs = table(spark, folder, "documents")
@@ -86,6 +93,14 @@ def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without the 200-byte passages that occur elsewhere."""
+    removed = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])
+    return repeated_passages.remove_repeats(table(spark, folder, "documents"), length=200).select(
+        "doc_id", "n_bytes", removed.alias("n_removed"), F.size("spans").cast("long").alias("n_spans"), "kept_sha256"
+    )
+
+
 def repeated_documents(spark: SparkSession, folder: str) -> DataFrame:
     """For every document, which of those with the same text stays: the newest.
 
