@@ -25,7 +25,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.llm.batches import map_slices, staged
-from ledgerline.session import checkpoint
 
 GRAM = 32
 NAME = 128
@@ -40,7 +39,7 @@ BYTE_NAMES = np.random.default_rng(11).integers(1, 2**63, 256, dtype="u8")
 
 def joined(left: np.ndarray, right: np.ndarray, salt) -> np.ndarray:
     """Names for strings from the names of two parts; ``salt`` tells apart what they stand for."""
-    x = left * np.uint64(0x9E3779B97F4A7C15) + (right ^ (right >> np.uint64(31))) * np.uint64(0xC2B2AE3D27D4EB4F)
+    x = left * np.uint64(0x9E3779B97F4A7C15) + right * np.uint64(0xC2B2AE3D27D4EB4F)
     x += np.asarray(salt).astype("u8") * np.uint64(0x165667B19E3779F9)
     x ^= x >> np.uint64(29)
     x *= np.uint64(0xBF58476D1CE4E5B9)
@@ -144,7 +143,7 @@ def judged(runs: DataFrame) -> DataFrame:
     cores = runs.groupBy("core").agg(
         F.count(F.lit(1)).alias("copies"), (F.min("whole") != F.max("whole")).alias("mixed")
     ).where("copies > 1").drop("copies")
-    shared = checkpoint(runs.join(cores, "core"))
+    shared = staged(runs.join(cores, "core"), "passages")
     wholes = shared.where("mixed").groupBy("core", "whole").agg(
         F.count(F.lit(1)).alias("copies"), F.min(F.struct("key", "tag", "start")).alias("first")
     )
