@@ -91,19 +91,24 @@ def segments(number: int) -> tuple[int, int]:
     return needed + spare, spare
 
 
-def signatures(grams: np.ndarray) -> np.ndarray:
-    """Hashes of which two similar sets share at least one."""
-    size, out = len(grams), []
-    worth = joined(grams, grams, 77)
+def signatures(grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of which two similar sets share at least one, each with the set's reach.
+
+    The reach is the number of segments used beyond the spares. Two similar sets share at least
+    as many signatures of a band as the smaller reach exceeds the most they can differ in.
+    """
+    size, out, reach = len(grams), [], []
+    worth = joined(grams, np.uint64(0), 77)
     for number in bands(size) if size else ():
         if number == 0:
             total = worth.sum(dtype="u8")
             out.append(joined(np.append(total, total - worth), np.uint64(0), 0))
+            reach.append(np.zeros(size + 1, "i4"))
             continue
         count, spare = segments(number)
         # Enough for the largest difference that this set can have from one in this band.
         used = min(count, (size + min(size * 5 // 4, band(number)[1])) // 9 + 1 + spare)
-        segment = (joined(grams, grams, number) >> np.uint64(33)).astype("i8") % count
+        segment = (joined(grams, np.uint64(0), number) >> np.uint64(33)).astype("i8") % count
         order = np.argsort(segment)
         segment, own = segment[order], worth[order]
         first = np.flatnonzero(np.append(True, segment[1:] != segment[:-1]))
@@ -113,7 +118,8 @@ def signatures(grams: np.ndarray) -> np.ndarray:
             empty = np.setdiff1d(np.arange(used), names)
             names, sums = np.append(names, empty), np.append(sums, np.zeros(len(empty), "u8"))
         out.append(joined(sums, np.full(len(sums), number, "u8"), names + 1))
-    return np.concatenate(out) if out else np.zeros(0, "u8")
+        reach.append(np.full(len(sums), used - spare, "i4"))
+    return (np.concatenate(out), np.concatenate(reach)) if out else (np.zeros(0, "u8"), np.zeros(0, "i4"))
 
 
 def similar(one: np.ndarray, two: np.ndarray) -> bool:
@@ -125,16 +131,19 @@ def similar(one: np.ndarray, two: np.ndarray) -> bool:
 
 
 def indexed(texts: DataFrame) -> DataFrame:
-    """A row for each signature of each text, and one of its own with ``signature`` of its key."""
+    """A row for each signature of each text, and one for the text itself.
+
+    ``size`` is the set's size in the text's own row, and -1 less the reach in the others.
+    """
 
     def make():
         def run(batch: pa.RecordBatch) -> pa.RecordBatch:
             owner, sizes, found = [], [], []
             for i, text in enumerate(batch.column(1)):
                 grams = ngrams(text.as_py())
-                marks = signatures(grams)
+                marks, reach = signatures(grams)
                 owner.append(np.full(len(marks) + 1, i))
-                sizes.append(np.append(np.full(len(marks), -1), len(grams)))
+                sizes.append(np.append(-1 - reach, len(grams)))
                 found.append(np.append(marks, np.uint64(i)))
             owner, sizes, found = (np.concatenate(x) if x else np.zeros(0, "i8") for x in (owner, sizes, found))
             keys = batch.column(0).take(pa.array(owner, pa.int64()))
@@ -148,7 +157,7 @@ def indexed(texts: DataFrame) -> DataFrame:
 
 def verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     """The pairs (``key``, ``other``) whose texts are similar."""
-    one = pairs.join(texts, "key")
+    one = pairs.select("key", "other").join(texts, "key")
     both = one.join(texts.select(F.col("key").alias("other"), F.col("body").alias("other_body")), "other")
 
     def make():
@@ -168,6 +177,13 @@ def verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     return map_slices(both.select("key", "other", "body", "other_body"), make, "key long, other long")
 
 
+def near_in_size(pairs: DataFrame, ranges: DataFrame) -> DataFrame:
+    """The pairs whose sets are near enough in size to be similar, with both sizes."""
+    others = ranges.select(F.col("key").alias("other"), F.col("least").alias("other_least"), F.col("most").alias("other_most"))
+    near = (F.col("most") * 5 >= F.col("other_least") * 4) & (F.col("other_most") * 5 >= F.col("least") * 4)
+    return pairs.join(ranges, "key").join(others, "other").where(near)
+
+
 def components(links: DataFrame) -> DataFrame:
     """The smallest key reachable from each linked one: ``key`` and ``component``.
 
@@ -211,23 +227,30 @@ def similar_groups(df: DataFrame, key: str = "doc_id", text: str = "text") -> Da
         .drop("last"),
         "signatures",
     )
-    sizes, shared = marked.where("size >= 0").select("key", "size"), marked.where("size < 0").drop("size")
+    sizes, shared = marked.where("size >= 0").select("key", "size"), marked.where("size < 0")
+    ranges = sizes.groupBy("key").agg(F.min("size").alias("least"), F.max("size").alias("most"))
     wanted = shared.select("key").distinct()
     bodies = staged(texts.join(wanted, "key", "left_semi"), "candidates")
-    pairs = checkpoint(shared.where("key <> other").select("key", "other").distinct())
+    pairs = checkpoint(near_in_size(shared.where("key <> other").select("key", "other").distinct(), ranges))
     links = checkpoint(verified(pairs, bodies))
     groups = checkpoint(components(links))
 
     # Texts that share a signature and are still in different groups are compared directly.
-    placed = shared.select("key", "signature").join(groups, "key", "left").withColumn("component", F.coalesce("component", "key"))
+    reach = (-1 - F.col("size")).alias("reach")
+    placed = shared.select("key", "signature", reach).join(groups, "key", "left").withColumn("component", F.coalesce("component", "key"))
     split = placed.groupBy("signature").agg(F.min("component").alias("a"), F.max("component").alias("b")).where("a < b").select("signature")
     rest = checkpoint(placed.join(split, "signature"))
-    sized = rest.join(sizes.groupBy("key").agg(F.min("size").alias("least"), F.max("size").alias("most")), "key")
-    one, two = sized.alias("one"), sized.alias("two")
-    close = (F.col("one.most") * 5 >= F.col("two.least") * 4) & (F.col("two.most") * 5 >= F.col("one.least") * 4)
-    apart = (F.col("one.signature") == F.col("two.signature")) & (F.col("one.component") < F.col("two.component")) & close
-    more = one.join(two, apart).select(F.greatest("one.key", "two.key").alias("key"), F.least("one.key", "two.key").alias("other"))
-    more = checkpoint(more.distinct().join(pairs, ["key", "other"], "left_anti"))
+    one, two = rest.alias("one"), rest.alias("two")
+    apart = (F.col("one.signature") == F.col("two.signature")) & (F.col("one.component") < F.col("two.component"))
+    met = (
+        one.join(two, apart)
+        .groupBy(F.greatest("one.key", "two.key").alias("key"), F.least("one.key", "two.key").alias("other"))
+        .agg(F.count(F.lit(1)).alias("common"), F.min(F.least("one.reach", "two.reach")).alias("reach"))
+    )
+    # Sets that differ in few enough n-grams share more signatures than chance gives.
+    differ = F.floor((F.col("most") + F.col("other_most")) / 9)
+    more = near_in_size(met, ranges).where(F.col("common") >= F.col("reach") - differ).select("key", "other")
+    more = checkpoint(more.join(pairs, ["key", "other"], "left_anti"))
     found = checkpoint(verified(more, bodies))
     if not found.isEmpty():
         groups = components(links.unionByName(found))
