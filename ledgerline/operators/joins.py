@@ -49,13 +49,13 @@ def salted_join(
     """Join ``fact`` to ``other`` on ``keys`` (``inner`` or ``left``), salting hot keys.
 
     ``other`` must hold at most one row per key for hot keys to be copied safely; ``hot``
-    lists the hot key values (see ``hot_keys``). A fact row's bucket comes from its
-    position in its partition, so copies of one row are spread too.
+    lists the hot key values (see ``hot_keys``). A fact row's bucket is a hash of its values, so
+    a task that runs again deals out its rows in the same way.
     """
     if how not in ("inner", "left"):
         raise ValueError("salted_join supports inner and left joins")
     flags = F.broadcast(hot.select(*keys).distinct().withColumn("_hot", F.lit(True)))
-    spread = F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(salts))
+    spread = F.pmod(F.xxhash64(*[fact[c] for c in fact.columns]), F.lit(salts))
     left = (
         fact.join(flags, keys, "left")
         .withColumn("_salt", F.when(F.col("_hot"), spread).otherwise(F.lit(0)).cast("int"))

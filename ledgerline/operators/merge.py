@@ -118,7 +118,7 @@ def merge_metrics(target: DataFrame, source: DataFrame, key: str = KEY_COLUMN) -
 
 
 def _merge_sql(cutoff: str, drop_channel: bool) -> str:
-    from ledgerline.operators.refine import DEDUP_BY_KEY_SQL, SURVIVOR_ORDER_SQL, TRANSACTION_ID_SQL
+    from ledgerline.operators.refine import SURVIVOR_ORDER_SQL, TRANSACTION_ID_SQL
 
     def dedup(where: str) -> str:
         return f"""
@@ -128,7 +128,6 @@ SELECT * EXCLUDE (_survivor) FROM (
   FROM ({TRANSACTION_ID_SQL}) keyed WHERE {where})
 WHERE _survivor = 1"""
 
-    del DEDUP_BY_KEY_SQL
     ts = f"TIMESTAMPTZ '{cutoff}'"
     if not drop_channel:
         return f"""

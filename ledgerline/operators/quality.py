@@ -35,6 +35,11 @@ def _null_count(df: DataFrame, c: str) -> Column:
     return F.count_if(F.col(c).isNull()) if c in df.columns else F.lit(None)
 
 
+def _count_where(df: DataFrame, column: str, condition: Column) -> Column:
+    """Rows that meet a condition on ``column``; NULL where the table lacks it."""
+    return F.count_if(condition) if column in df.columns else F.lit(None).cast("bigint")
+
+
 def raw_quality_checks(
     raw: DataFrame,
     target_ratio: float = DEFAULT_FRAUD_RATIO,
@@ -47,9 +52,11 @@ def raw_quality_checks(
     stats = raw.agg(
         F.count(F.lit(1)).alias("rows"),
         *[_null_count(raw, c).alias(f"null_{c}") for c in ["nameOrig", "nameDest", "amount", "type"]],
-        F.count_if(F.col("amount") < 0).alias("negative"),
-        F.count_if(F.col("isFraud") == 1).alias("fraud"),
-        F.count_if(F.col("type").isNull() | ~F.col("type").isin(accepted)).alias("bad_types"),
+        _count_where(raw, "amount", F.col("amount") < 0).alias("negative"),
+        _count_where(raw, "isFraud", F.col("isFraud") == 1).alias("fraud"),
+        _count_where(
+            raw, "type", F.col("type").isNull() | ~F.col("type").isin(accepted)
+        ).alias("bad_types"),
     )
     ratio = F.try_divide(F.col("fraud"), F.col("rows"))
     missing = _missing_columns(raw, TXN_COLUMNS)

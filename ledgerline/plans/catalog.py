@@ -38,6 +38,7 @@ from ledgerline.schema import (
 )
 from ledgerline.session import checkpoint, work_path
 from ledgerline.sources.readers import (
+    csv_line_fields,
     read_table,
     stream_location,
     table_path,
@@ -65,6 +66,11 @@ def seed_cast_schema(spark: SparkSession, root: str) -> DataFrame:
     return refine.read_text_layout(read_table(spark, root, "txn_seed"))
 
 
+def csv_scan(spark: SparkSession, root: str) -> DataFrame:
+    """The seed typed from CSV files as delivered, whose headers differ."""
+    return refine.read_text_layout(csv_line_fields(read_table(spark, root, "txn_seed_csv")))
+
+
 def drop_null_keys(spark: SparkSession, root: str) -> DataFrame:
     """Bronze rows that have a payer, a non-NaN amount and a type."""
     return refine.drop_null_keys(landed(spark, root))

@@ -60,10 +60,10 @@ BATCH_LOG_SCHEMA = T.StructType(
 )
 
 
-def table_exists(spark: SparkSession, path: str) -> bool:
-    """True when a readable Parquet table is at ``path``."""
+def table_exists(spark: SparkSession, path: str, kind: str = "parquet") -> bool:
+    """True when a readable table of this format is at ``path``."""
     try:
-        spark.read.parquet(path).schema
+        spark.read.format(kind).load(path).schema
         return True
     except AnalysisException:
         return False
@@ -123,15 +123,17 @@ def remaining_batches(
     """Batch ids still to write under ``params`` and whether any batch already finished.
 
     A batch counts as finished only under exactly the same row count, ratio, batch size,
-    seed and seed path.
+    seed and seed path, and only if no run with others has replaced the folder since.
     """
     planned = audit.planned_batches(spark, params["num_rows"], params["batch_size"])
     if not table_exists(spark, log_path):
         return [r.batch_id for r in planned.orderBy("batch_id").collect()], False
-    entries = spark.read.parquet(log_path).where(
-        (F.col("seed") == F.lit(params["seed"]))
-        & F.col("seed_path").eqNullSafe(F.lit(params["seed_path"]))
-    )
+    entries = spark.read.parquet(log_path)
+    same = F.lit(True)
+    for name, value in params.items():
+        same = same & F.col(name).eqNullSafe(F.lit(value))
+    replaced = entries.where(~same).agg(F.max("log_id")).first()[0]
+    entries = entries.where(same & (F.col("log_id") > F.lit(replaced or 0)))
     done = audit.finished_batches(
         entries, params["num_rows"], params["fraud_ratio"], params["batch_size"]
     )
@@ -219,6 +221,8 @@ def bronze_job(
     Nothing is cast, trimmed or dropped. A missing input path fails the job. Rerunning
     appends all rows again under the new load time. Returns the rows of this load.
     """
+    if table_exists(spark, f"{bronze_path}/_spark_metadata", "text"):
+        raise ValueError(f"{bronze_path} is written by a stream; its readers would not see these rows")
     raw = read_raw(spark, raw_path)
     load_time = load_time or datetime.now(timezone.utc)
     rows_read = raw.agg(F.count(F.lit(1))).first()[0]
@@ -229,6 +233,8 @@ def bronze_job(
     )
     appended = this_load.agg(F.count(F.lit(1))).first()[0]
     log.info("bronze: read %d rows, appended %d rows", rows_read, appended)
+    if appended != rows_read:
+        raise RuntimeError(f"bronze: read {rows_read} rows but stored {appended}")
     return this_load
 
 
@@ -266,14 +272,22 @@ def upsert_table(
     shared folder first, because Spark cannot overwrite a path the same query reads.
     ``prefer='source'`` replaces matched rows whole; ``prefer='latest'`` keeps the latest
     delivery across both sides. Without a table, the source becomes the table. Otherwise the
-    source is checkpointed first, so its day list, key checks and merge read it once.
+    source is checkpointed first, so its day list, key checks and merge read it once. An empty
+    source leaves the table as it was.
+
+    A log beside the table names each staged copy. If a run stops while it replaces partitions,
+    the next one first puts its staged copy in place, so that no older row is lost.
     """
+    merges = f"{table_path.rstrip('/')}_merges"
+    finish_merge(spark, merges, table_path, partition_col)
     source = with_day_bucket(source) if partition_col not in source.columns else source
     if not table_exists(spark, table_path):
         sinks.replace_partitioned(source, table_path, partition_col)
         return
     source = checkpoint(source)
     days = [r[0] for r in source.select(partition_col).distinct().collect()]
+    if not days:
+        return
     known = [d for d in days if d is not None]
     pick = F.col(partition_col).isin(known) if known else F.lit(False)
     if len(known) < len(days):
@@ -287,9 +301,25 @@ def upsert_table(
         raise ValueError(f"unknown merge preference {prefer!r}")
     staged = work_path(spark, "staged-merge")
     sinks.replace_partitioned(merged, staged, partition_col)
-    sinks.overwrite_partitions(
-        spark.read.option("mergeSchema", "true").parquet(staged), table_path, partition_col
-    )
+    log_merge(spark, merges, staged, False)
+    finish_merge(spark, merges, table_path, partition_col)
+
+
+def log_merge(spark: SparkSession, merges: str, staged: str, finished: bool) -> None:
+    """Record that a staged copy is complete, or that it is in place."""
+    entry = spark.createDataFrame([(staged, finished)], "staged string, finished boolean")
+    sinks.append(entry.coalesce(1), merges)
+
+
+def finish_merge(spark: SparkSession, merges: str, table_path: str, partition_col: str) -> None:
+    """Put the staged copy that isn't in place yet, if there is one, into the table."""
+    if not table_exists(spark, merges):
+        return
+    entries = spark.read.parquet(merges).groupBy("staged").agg(F.max("finished").alias("finished"))
+    for row in entries.where(~F.col("finished")).collect():
+        copy = spark.read.option("mergeSchema", "true").parquet(row["staged"])
+        sinks.overwrite_partitions(copy, table_path, partition_col)
+        log_merge(spark, merges, row["staged"], True)
 
 
 def silver_job(

@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 # A dimension is broadcast only when it has at most this many rows.
 DEFAULT_BROADCAST_ROWS = 1_000_000
+# Nor is anything broadcast whose values take more than this.
+MAX_BROADCAST_BYTES = 256 << 20
 
 # Session settings suggested for large clusters; the library never sets them itself.
 # Adaptive execution coalesces small shuffle partitions, splits skewed join partitions and
@@ -65,17 +67,23 @@ def checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def row_count_at_most(df: DataFrame, limit: int) -> bool:
-    """True when ``df`` has at most ``limit`` rows; reads no more than ``limit + 1`` rows."""
-    return df.limit(limit + 1).count() <= limit
+def fits_broadcast(df: DataFrame, max_rows: int) -> bool:
+    """True when ``df`` has at most ``max_rows`` rows and ``MAX_BROADCAST_BYTES`` of values.
+
+    One aggregate with partial sums in every task; no rows are gathered.
+    """
+    texts = [F.coalesce(F.octet_length(c), F.lit(0)).cast("long") for c, kind in df.dtypes if kind in ("string", "binary")]
+    width = sum(texts, F.lit(16 * (len(df.columns) + 1)).cast("long"))
+    size = df.agg(F.count(F.lit(1)).alias("rows"), F.sum(width).alias("bytes")).first()
+    return size["rows"] <= max_rows and (size["bytes"] or 0) <= MAX_BROADCAST_BYTES
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast only after proving it has at most ``max_rows`` rows.
+    """Mark ``df`` for broadcast only after proving that it is small (see ``fits_broadcast``).
 
     Beyond the bound the frame is returned unchanged and the planner falls back to a
     shuffle join, which adaptive execution can still split when a key is skewed.
     """
-    if row_count_at_most(df, max_rows):
+    if fits_broadcast(df, max_rows):
         return F.broadcast(df)
     return df

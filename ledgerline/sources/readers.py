@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerline.schema import TXN_TEXT_SCHEMA
+from ledgerline.schema import TXN_COLUMNS
 from ledgerline.session import broadcast_if_small
 
 # Most files a dense row index will broadcast offsets for.
@@ -50,26 +50,53 @@ def read_seed_csv(
 ) -> DataFrame:
     """Read a header CSV of the 11-column layout.
 
-    By default every field is read as text with the fixed layout, ready for
-    ``refine.read_text_layout``; ``infer_schema=True`` asks Spark to guess the types
-    instead, which costs an extra pass over the file. A missing file is an error.
+    By default every field is read as text and matched to the layout by its header name, ready
+    for ``refine.read_text_layout``; a column that the header lacks is NULL.
+    ``infer_schema=True`` asks Spark to guess the types instead, which costs an extra pass over
+    the file. A missing file is an error.
     """
     reader = spark.read.option("header", True)
     if infer_schema:
         return reader.option("inferSchema", True).csv(path)
-    return reader.schema(TXN_TEXT_SCHEMA).csv(path)
+    fields = reader.csv(path)
+    return fields.select(
+        *[(fields[c] if c in fields.columns else F.lit(None).cast("string")).alias(c) for c in TXN_COLUMNS]
+    )
+
+
+def csv_line_fields(lines: DataFrame) -> DataFrame:
+    """The layout's fields as text from the lines of CSV files whose headers differ.
+
+    ``lines`` has ``file_name``, ``line_no`` (1 is the header) and ``line``. Each field goes to the
+    column its own file's header names. Missing and empty fields are NULL, empty lines are left
+    out, and repeated lines stay.
+    """
+    pattern = F.lit(r',("(?:[^"]|"")*"|[^,]*)')
+    quoted = F.regexp_extract_all(F.concat(F.lit(","), "line"), pattern, F.lit(1))
+
+    def value(field: Column) -> Column:
+        inner = F.replace(F.regexp_replace(field, '^"|"$', ""), F.lit('""'), F.lit('"'))
+        return F.when(field.startswith('"'), inner).when(field != "", field)
+
+    split = lines.where(F.col("line") != "").withColumn("fields", F.transform(quoted, value))
+    # One row for each file; the planner broadcasts them if their size allows.
+    headers = split.where("line_no = 1").select("file_name", F.col("fields").alias("header"))
+    named = split.where("line_no > 1").join(headers, "file_name")
+    at = {c: F.array_position("header", c).cast("int") - 1 for c in TXN_COLUMNS}
+    return named.select(*[F.when(i >= 0, F.get("fields", i)).alias(c) for c, i in at.items()])
 
 
 def with_file_row_id(df: DataFrame, name: str = "row_id") -> DataFrame:
-    """Add a 64-bit row identity from the source file's name and the row's position in it.
+    """Add a 64-bit row identity from the source file and the row's position in it.
+
+    A file is known by its name and the partition folders above it.
 
     It needs the ``_metadata`` column of a file scan, so call it directly on the result of
     ``spark.read``. The value does not depend on how the scan is split into partitions,
     nor on the folder the table is read from.
     """
-    return df.withColumn(
-        name, F.xxhash64(F.col("_metadata.file_name"), F.col("_metadata.row_index"))
-    )
+    file = F.regexp_extract(F.col("_metadata.file_path"), r"((?:[^/=]+=[^/]*/)*[^/]+)$", 1)
+    return df.withColumn(name, F.xxhash64(file, F.col("_metadata.row_index")))
 
 
 def with_dense_row_index(df: DataFrame, name: str = "row_index") -> DataFrame:

@@ -10,43 +10,50 @@ from ledgerline.operators import merge, refine
 
 # Accounts, amounts and labels below are made up for the tests.
 SCHEMA = "nameOrig string, nameDest string, step bigint, amount double, type string"
-BASE = [("C1", "D1", 1, 100.0, "PAYMENT"), ("C2", "D2", 1, 200.0, "TRANSFER"),
-        ("C3", "D3", 1, 300.0, "CASH_OUT")]
+BASE = [
+    ("C7401", "M88", 26, 12.75, "PAYMENT"),
+    ("C5120", "C7401", 49, 8100.0, "TRANSFER"),
+    ("C5120", "C9033", 50, 8100.0, "CASH_OUT"),
+    ("C3300", "C5120", 171, 0.4, "DEBIT"),
+]
 
 
 def keyed(spark, rows, schema=SCHEMA):
     return refine.add_transaction_id(spark.createDataFrame(rows, schema))
 
 
-def test_first_merge_creates_and_changed_amount_is_a_new_key(spark):
-    table = merge.merge_upsert(None, keyed(spark, BASE))
-    assert table.count() == 3
-    second = keyed(spark, [("C1", "D1", 1, 999.0, "PAYMENT"), ("C4", "D4", 1, 400.0, "DEBIT")])
-    assert merge.merge_upsert(table, second).count() == 5
+def test_an_empty_target_takes_the_source(spark):
+    source = keyed(spark, BASE)
+    assert sorted(merge.merge_upsert(None, source).collect()) == sorted(source.collect())
+
+
+def test_a_corrected_amount_or_hour_is_another_transaction(spark):
+    corrected = [("C7401", "M88", 26, 12.57, "PAYMENT"), ("C3300", "C5120", 172, 0.4, "DEBIT")]
+    out = merge.merge_upsert(keyed(spark, BASE), keyed(spark, corrected))
+    assert sorted(r.amount for r in out.where("nameOrig in ('C7401', 'C3300')").collect()) == [0.4, 0.4, 12.57, 12.75]
 
 
 def test_matched_row_is_replaced_whole(spark):
     schema = SCHEMA + ", isFraud int, note string"
-    target = keyed(spark, [("C9", "D9", 5, 50.0, "PAYMENT", 0, "kept")], schema)
-    source = keyed(spark, [("C9", "D9", 5, 50.0, "PAYMENT", 1, None)], schema)
+    target = keyed(spark, [("C612", "M4", 300, 77.1, "PAYMENT", 0, "seen")], schema)
+    source = keyed(spark, [("C612", "M4", 300, 77.1, "PAYMENT", 1, None)], schema)
     rows = merge.merge_upsert(target, source).collect()
     assert len(rows) == 1 and rows[0].isFraud == 1 and rows[0].note is None
 
 
 def test_added_column_is_null_for_untouched_rows(spark):
     target = keyed(spark, BASE)
-    source = keyed(spark, [("C5", "D5", 2, 500.0, "PAYMENT", "mobile_app")], SCHEMA + ", channel string")
+    source = keyed(spark, [("C2048", "M9", 88, 31.0, "PAYMENT", "ussd")], SCHEMA + ", channel string")
     out = merge.merge_upsert(target, source)
     assert out.columns[-1] == "channel"
-    got = {r.nameOrig: r.channel for r in out.collect()}
-    assert got == {"C1": None, "C2": None, "C3": None, "C5": "mobile_app"}
+    assert [r.channel for r in out.orderBy("step").collect()] == [None, None, None, "ussd", None]
 
 
 def test_target_only_column_keeps_value_on_match_and_null_on_insert(spark):
-    target = keyed(spark, [("C1", "D1", 1, 100.0, "PAYMENT", "x")], SCHEMA + ", legacy string")
-    source = keyed(spark, [("C1", "D1", 1, 100.0, "DEBIT"), ("C7", "D7", 1, 7.0, "DEBIT")])
+    target = keyed(spark, [("C81", "C17", 9, 64.0, "CASH_IN", "x")], SCHEMA + ", legacy string")
+    source = keyed(spark, [("C81", "C17", 9, 64.0, "DEBIT"), ("C83", "C17", 9, 2.5, "DEBIT")])
     got = {r.nameOrig: (r.type, r.legacy) for r in merge.merge_upsert(target, source).collect()}
-    assert got == {"C1": ("DEBIT", "x"), "C7": ("DEBIT", None)}
+    assert got == {"C81": ("DEBIT", "x"), "C83": ("DEBIT", None)}
 
 
 def test_merging_twice_changes_nothing(spark):
@@ -87,6 +94,6 @@ def test_latest_merge_ignores_older_arrivals(spark):
 
 def test_merge_metrics_counts(spark):
     target = keyed(spark, BASE)
-    source = keyed(spark, [BASE[0], ("C4", "D4", 1, 400.0, "DEBIT")])
+    source = keyed(spark, [BASE[0], ("C6006", "M88", 27, 5.0, "PAYMENT")])
     r = merge.merge_metrics(target, source).first()
-    assert (r.updated, r.inserted, r.untouched, r.total) == (1, 1, 2, 4)
+    assert (r.updated, r.inserted, r.untouched, r.total) == (1, 1, 3, 5)
