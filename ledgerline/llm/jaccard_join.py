@@ -10,7 +10,9 @@ that fix the number of segments. The allocation follows the cost:
 * larger sets are indexed by their segments, a few more than needed. These spares let a set leave
   out its empty segments, which would match too many others.
 
-Candidates are then verified on the n-grams themselves, and similar texts joined into groups.
+Candidates pass two cheap tests that no similar pair fails, one on the sizes of their sets and one
+on histograms of their n-grams. They are then verified on the n-grams themselves, and similar texts
+joined into groups.
 """
 
 from __future__ import annotations
@@ -25,7 +27,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.llm.batches import map_slices, staged
 from ledgerline.llm.repeated_passages import BYTE_NAMES, joined
-from ledgerline.session import checkpoint
+from ledgerline.session import broadcast_if_small, checkpoint
 
 # Words in an n-gram.
 WORDS = 5
@@ -122,6 +124,24 @@ def signatures(grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return (np.concatenate(out), np.concatenate(reach)) if out else (np.zeros(0, "u8"), np.zeros(0, "i4"))
 
 
+def histogram(grams: np.ndarray) -> bytes | None:
+    """How many n-grams fall in each bin, with four to eight n-grams for a bin on average."""
+    bins = 1 << max(3, (len(grams) // 8).bit_length())
+    counts = np.bincount((joined(grams, np.uint64(0), 78) >> np.uint64(33)).astype("i8") % bins, minlength=bins)
+    return counts.astype("u1").tobytes() if counts.max() < 256 else None
+
+
+def may_be_similar(one: bytes, two: bytes) -> bool:
+    """Whether two histograms allow a Jaccard similarity of 0.8.
+
+    Similar sets differ in at most a ninth of their joint size, and histograms never differ in
+    more than the sets do.
+    """
+    bins = min(len(one), len(two))
+    one, two = (np.frombuffer(x, "u1").reshape(-1, bins).sum(axis=0, dtype="i8") for x in (one, two))
+    return 9 * np.abs(one - two).sum() <= one.sum() + two.sum()
+
+
 def similar(one: np.ndarray, two: np.ndarray) -> bool:
     """Whether two sets have a Jaccard similarity of at least 0.8."""
     if 5 * min(len(one), len(two)) < 4 * max(len(one), len(two)):
@@ -133,30 +153,52 @@ def similar(one: np.ndarray, two: np.ndarray) -> bool:
 def indexed(texts: DataFrame) -> DataFrame:
     """A row for each signature of each text, and one for the text itself.
 
-    ``size`` is the set's size in the text's own row, and -1 less the reach in the others.
+    ``size`` is the set's size in the text's own row, and -1 less the reach in the others. Only
+    the text's own row has its ``histogram``.
     """
 
     def make():
         def run(batch: pa.RecordBatch) -> pa.RecordBatch:
-            owner, sizes, found = [], [], []
+            owner, sizes, found, histograms = [], [], [], []
             for i, text in enumerate(batch.column(1)):
                 grams = ngrams(text.as_py())
+                histograms.append(histogram(grams))
                 marks, reach = signatures(grams)
                 owner.append(np.full(len(marks) + 1, i))
                 sizes.append(np.append(-1 - reach, len(grams)))
                 found.append(np.append(marks, np.uint64(i)))
             owner, sizes, found = (np.concatenate(x) if x else np.zeros(0, "i8") for x in (owner, sizes, found))
             keys = batch.column(0).take(pa.array(owner, pa.int64()))
-            return pa.RecordBatch.from_arrays([keys, pa.array(found.astype("i8")), pa.array(sizes.astype("i4"))], ["key", "signature", "size"])
+            own = pa.array(histograms, pa.binary()).take(pa.array(owner, pa.int64(), mask=sizes < 0))
+            columns = [keys, pa.array(found.astype("i8")), pa.array(sizes.astype("i4")), own]
+            return pa.RecordBatch.from_arrays(columns, ["key", "signature", "size", "histogram"])
 
         return run
 
-    rows = map_slices(texts, make, "key long, signature long, size int")
+    rows = map_slices(texts, make, "key long, signature long, size int, histogram binary")
     return rows.withColumn("signature", F.when(F.col("size") >= 0, F.xxhash64("key")).otherwise(F.col("signature")))
 
 
+def near_in_content(pairs: DataFrame, histograms: DataFrame) -> DataFrame:
+    """The pairs (``key``, ``other``) whose histograms allow them to be similar."""
+    others = histograms.select(F.col("key").alias("other"), F.col("histogram").alias("other_histogram"))
+    both = pairs.select("key", "other").join(histograms, "key").join(others, "other")
+
+    def make():
+        def run(batch: pa.RecordBatch) -> pa.RecordBatch:
+            both = zip(batch.column(2).to_pylist(), batch.column(3).to_pylist())
+            keep = [one is None or two is None or may_be_similar(one, two) for one, two in both]
+            return batch.select([0, 1]).filter(pa.array(keep, pa.bool_()))
+
+        return run
+
+    return map_slices(both.select("key", "other", "histogram", "other_histogram"), make, "key long, other long", 4096)
+
+
 def verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     """The pairs (``key``, ``other``) whose texts are similar."""
+    wanted = pairs.select("key").union(pairs.select("other")).distinct()
+    texts = staged(texts.join(broadcast_if_small(wanted), "key", "left_semi"), "candidates")
     one = pairs.select("key", "other").join(texts, "key")
     both = one.join(texts.select(F.col("key").alias("other"), F.col("body").alias("other_body")), "other")
 
@@ -227,19 +269,21 @@ def similar_groups(df: DataFrame, key: str = "doc_id", text: str = "text") -> Da
         .drop("last"),
         "signatures",
     )
-    sizes, shared = marked.where("size >= 0").select("key", "size"), marked.where("size < 0")
+    sizes, shared = marked.where("size >= 0").select("key", "size"), marked.where("size < 0").drop("histogram")
     ranges = sizes.groupBy("key").agg(F.min("size").alias("least"), F.max("size").alias("most"))
-    wanted = shared.select("key").distinct()
-    bodies = staged(texts.join(wanted, "key", "left_semi"), "candidates")
-    pairs = checkpoint(near_in_size(shared.where("key <> other").select("key", "other").distinct(), ranges))
-    links = checkpoint(verified(pairs, bodies))
+    # A key with several texts has no histogram, so that its pairs are always verified.
+    versions = F.count(F.lit(1))
+    histograms = marked.where("size >= 0").groupBy("key").agg(F.when(versions == 1, F.max("histogram")).alias("histogram"))
+    pairs = near_in_size(shared.where("key <> other").select("key", "other").distinct(), ranges)
+    pairs = checkpoint(near_in_content(pairs, histograms))
+    links = checkpoint(verified(pairs, texts))
     groups = checkpoint(components(links))
 
     # Texts that share a signature and are still in different groups are compared directly.
     reach = (-1 - F.col("size")).alias("reach")
-    placed = shared.select("key", "signature", reach).join(groups, "key", "left").withColumn("component", F.coalesce("component", "key"))
-    split = placed.groupBy("signature").agg(F.min("component").alias("a"), F.max("component").alias("b")).where("a < b").select("signature")
-    rest = checkpoint(placed.join(split, "signature"))
+    placed = shared.select("key", "signature", reach).join(broadcast_if_small(groups), "key", "left").withColumn("component", F.coalesce("component", "key"))
+    mixed = placed.select("*", F.min("component").over(sharing).alias("a"), F.max("component").over(sharing).alias("b"))
+    rest = checkpoint(mixed.where("a < b").drop("a", "b"))
     one, two = rest.alias("one"), rest.alias("two")
     apart = (F.col("one.signature") == F.col("two.signature")) & (F.col("one.component") < F.col("two.component"))
     met = (
@@ -250,8 +294,8 @@ def similar_groups(df: DataFrame, key: str = "doc_id", text: str = "text") -> Da
     # Sets that differ in few enough n-grams share more signatures than chance gives.
     differ = F.floor((F.col("most") + F.col("other_most")) / 9)
     more = near_in_size(met, ranges).where(F.col("common") >= F.col("reach") - differ).select("key", "other")
-    more = checkpoint(more.join(pairs, ["key", "other"], "left_anti"))
-    found = checkpoint(verified(more, bodies))
+    more = checkpoint(near_in_content(more, histograms).join(pairs, ["key", "other"], "left_anti"))
+    found = checkpoint(verified(more, texts))
     if not found.isEmpty():
         groups = components(links.unionByName(found))
     return sizes.join(groups, "key", "left").select(
