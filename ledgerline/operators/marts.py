@@ -54,6 +54,13 @@ def day_type_summary(silver: DataFrame) -> DataFrame:
     )
 
 
+def payer_day_volume(silver: DataFrame) -> DataFrame:
+    """Transaction count and total amount per payer and day; a NULL day is a day of its own."""
+    return with_day_bucket(silver).groupBy("nameOrig", "day_bucket").agg(
+        F.count(F.lit(1)).alias("transaction_count"), F.sum("amount").alias("total_amount")
+    )
+
+
 def daily_metrics(silver: DataFrame) -> DataFrame:
     """Transaction count, total and mean amount per day and type."""
     return day_type_summary(silver).select(

@@ -33,7 +33,6 @@ from ledgerline.schema import (
     DEFAULT_SEED,
     DEFAULT_SPLIT_STEP,
     DEFAULT_TARGET_ROWS,
-    SILVER_COLUMNS,
     TXN_COLUMNS,
 )
 from ledgerline.session import checkpoint, work_path
@@ -288,17 +287,19 @@ def _keyed_loads(spark: SparkSession, root: str, cutoff, before: bool) -> DataFr
 
 
 def merge_upsert(spark: SparkSession, root: str) -> DataFrame:
-    """Bronze keyed and deduplicated before the default cutoff, upserted with later loads."""
-    target = _keyed_loads(spark, root, DEFAULT_MERGE_CUTOFF, True)
-    source = _keyed_loads(spark, root, DEFAULT_MERGE_CUTOFF, False)
-    return merge.merge_upsert(target, source)
+    """A table of the loads before the default cutoff, with later loads upserted into it."""
+    table = work_path(spark, "merge-upsert") + "/table"
+    jobs.upsert_table(spark, _keyed_loads(spark, root, DEFAULT_MERGE_CUTOFF, True), table)
+    jobs.upsert_table(spark, _keyed_loads(spark, root, DEFAULT_MERGE_CUTOFF, False), table)
+    return jobs.read_silver(spark, table)
 
 
 def merge_schema_evolution(spark: SparkSession, root: str) -> DataFrame:
-    """An upsert whose target predates the channel column; the column is added."""
-    target = _keyed_loads(spark, root, CHANNEL_ADDED_AT, True).drop("channel")
-    source = _keyed_loads(spark, root, CHANNEL_ADDED_AT, False)
-    return merge.merge_upsert(target, source).select(*SILVER_COLUMNS)
+    """An upsert into a table that predates the channel column; the table gains the column."""
+    table = work_path(spark, "merge-evolution") + "/table"
+    jobs.upsert_table(spark, _keyed_loads(spark, root, CHANNEL_ADDED_AT, True).drop("channel"), table)
+    jobs.upsert_table(spark, _keyed_loads(spark, root, CHANNEL_ADDED_AT, False), table)
+    return jobs.read_silver(spark, table)
 
 
 def merge_metrics(spark: SparkSession, root: str) -> DataFrame:
@@ -444,6 +445,11 @@ def gold_job(spark: SparkSession, root: str) -> DataFrame:
     return jobs.gold_job(spark, checkpoint(silver(spark, root)), f"{work}/gold", 100)
 
 
+def zorder_cluster(spark: SparkSession, root: str) -> DataFrame:
+    """Volumes per payer and day, stored so that a filter on either one skips files."""
+    return jobs.payer_days_job(spark, silver(spark, root), work_path(spark, "payer-days"))
+
+
 def gold_incremental_refresh(spark: SparkSession, root: str) -> DataFrame:
     """Gold built from loads before the cutoff, refreshed for the days later loads touch."""
     work = work_path(spark, "gold-incremental")

@@ -382,6 +382,23 @@ def gold_job(
     )
 
 
+def payer_days_job(spark: SparkSession, silver: DataFrame, path: str) -> DataFrame:
+    """Store volumes per payer and day, clustered by both, and return the stored rows.
+
+    ``data_file`` names the file of each row. A filter on either column skips the files whose
+    range lies outside it; the log says how many files a filter on the smallest value reads.
+    """
+    clustered = ["nameOrig", "day_bucket"]
+    sinks.zorder_write(checkpoint(marts.payer_day_volume(silver)), path, clustered)
+    file = F.element_at(F.split(F.input_file_name(), "/"), -1)
+    stored = spark.read.parquet(path)
+    for column in clustered:
+        smallest = stored.agg(F.min(column)).first()[0]
+        files = stored.where(F.col(column) <= F.lit(smallest)).select(file).distinct().count()
+        log.info("payer days: %d files hold %s up to %s", files, column, smallest)
+    return stored.withColumn("data_file", file)
+
+
 def read_gold_summary(spark: SparkSession, gold_root: str) -> DataFrame:
     """Both day marts joined back into one day-and-type table."""
     daily = spark.read.parquet(f"{gold_root}/daily_metrics")

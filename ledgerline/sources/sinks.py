@@ -7,6 +7,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# Rows sampled to find the cut points of a clustered column.
+CUT_SAMPLE_ROWS = 20_000
+# A clustered table has files of about this many rows, and enough files to skip some.
+CLUSTER_FILE_ROWS = 5_000_000
+LEAST_CLUSTER_FILES = 32
+
 
 def append(df: DataFrame, path: str) -> None:
     """Append ``df`` to the Parquet table at ``path``, creating it when absent."""
@@ -66,15 +72,21 @@ def zorder_key(columns: list[Column], bits: int = 10) -> Column:
 
 
 def bucket_numbers(df: DataFrame, column: str, buckets: int = 1024) -> Column:
-    """A bucket number in [0, ``buckets``) that preserves order for numeric columns
-    (approximate quantiles) and groups equal values for other columns (hash)."""
-    dtype = dict(df.dtypes)[column]
-    if dtype in ("string", "boolean", "binary") or dtype.startswith(("array", "map", "struct")):
-        return F.pmod(F.xxhash64(F.col(column)), F.lit(buckets))
-    probs = [i / buckets for i in range(1, buckets)]
-    cuts = sorted(set(df.approxQuantile(column, probs, 0.001)))
-    position = F.size(F.filter(F.array(*[F.lit(float(c)) for c in cuts]), lambda c: c < F.col(column)))
-    return F.coalesce(position, F.lit(0))
+    """A bucket number in [0, ``buckets``) that follows the order of the column's values.
+
+    The cut points come from a fixed-size sample of the rows, drawn by a hash. A value that
+    fills several buckets gets the first of them, so columns with few values spread as widely as
+    others. NULL is in bucket 0. ``buckets`` must be a power of two.
+    """
+    values = df.where(F.col(column).isNotNull()).select(column, F.xxhash64(*df.columns).alias("_draw"))
+    sample = sorted(r[0] for r in values.orderBy("_draw", column).limit(CUT_SAMPLE_ROWS).collect())
+    if not sample:
+        return F.lit(0)
+    cuts = F.lit([sample[i * len(sample) // buckets] for i in range(1, buckets)]).cast(f"array<{dict(df.dtypes)[column]}>")
+    # Count the cut points below a value by halving steps.
+    steps = F.array(*[F.lit(1 << n) for n in reversed(range(buckets.bit_length() - 1))])
+    below = F.reduce(steps, F.lit(0), lambda at, step: F.when(F.get(cuts, at + step - 1) < F.col(column), at + step).otherwise(at))
+    return F.coalesce(below, F.lit(0))
 
 
 def zorder_write(
@@ -86,14 +98,15 @@ def zorder_write(
 ) -> None:
     """Replace the table at ``path`` with rows range-partitioned and sorted by a Z-order key
     over ``columns`` (inside each ``partition_col`` value when given). One column is a plain
-    range clustering."""
+    range clustering. ``df`` is read several times, so pass one that is stored. By default the
+    number of files follows the number of rows."""
     if len(columns) == 1:
         key = F.col(columns[0])
     else:
         key = zorder_key([bucket_numbers(df, c) for c in columns])
     keyed = df.withColumn("_zorder", key)
     sort_cols = ([partition_col] if partition_col else []) + ["_zorder"]
-    n = files or df.sparkSession.sparkContext.defaultParallelism
+    n = files or max(LEAST_CLUSTER_FILES, df.count() // CLUSTER_FILE_ROWS)
     laid_out = keyed.repartitionByRange(n, *sort_cols).sortWithinPartitions(*sort_cols).drop("_zorder")
     writer = laid_out.write.mode("overwrite").option("partitionOverwriteMode", "static")
     if partition_col:

@@ -5,6 +5,7 @@ import os
 from pyspark.sql import functions as F
 
 from ledgerline.operators import marts, refine
+from ledgerline.plans import jobs
 from ledgerline.schema import TXN_COLUMNS, TXN_SCHEMA
 from ledgerline.sources import sinks
 from ledgerline.sources.readers import read_seed_csv
@@ -51,7 +52,28 @@ def test_zorder_write_round_trips_and_clusters(spark, tmp_path):
     assert sorted(map(tuple, back.collect())) == sorted(map(tuple, df.collect()))
     per_file = back.groupBy(F.input_file_name()).agg(F.min("amount"), F.max("amount")).collect()
     assert len(per_file) > 1
-    assert sum(r[2] - r[1] for r in per_file) / len(per_file) < 96
+    assert sum(r[2] - r[1] for r in per_file) / len(per_file) < 60
+
+
+def test_clustered_payer_days_skip_files_by_payer_and_by_day(spark, tmp_path):
+    schema = "nameOrig string, step int, amount double"
+    n = F.col("id")
+    many = spark.range(12_000).select(
+        F.concat(F.lit("C"), F.lpad((n % 400).cast("string"), 4, "0")).alias("nameOrig"),
+        ((n / 400).cast("int") * 24).alias("step"), F.lit(2.0).alias("amount"),
+    )
+    odd = spark.createDataFrame([(None, 5, 1.0), ("C0001", None, 3.0), ("C0001", None, None), ("C0001", 3, 2.5)], schema)
+    out = jobs.payer_days_job(spark, many.unionByName(odd), str(tmp_path / "payer_days")).cache()
+    got = {(r.nameOrig, r.day_bucket): (r.transaction_count, r.total_amount) for r in out.collect()}
+    assert len(got) == out.count() == 12_002
+    assert got[(None, 0)] == (1, 1.0) and got[("C0001", None)] == (2, 3.0) and got[("C0001", 0)] == (2, 4.5)
+    files = out.groupBy("data_file").agg(
+        F.min("nameOrig"), F.max("nameOrig"), F.min("day_bucket"), F.max("day_bucket"), F.count("*")).collect()
+    assert len(files) >= 16 and max(r[5] for r in files) < 12_002 / 5
+    for low, values in ((1, {k[0] for k in got}), (3, {k[1] for k in got})):
+        values.discard(None)
+        hits = sum(r[low] is not None and r[low] <= v <= r[low + 1] for v in values for r in files)
+        assert hits <= 0.6 * len(values) * len(files)
 
 
 def test_sort_by_day_and_type(spark):
