@@ -10,6 +10,12 @@ that fix the number of segments. The allocation follows the cost:
 * larger sets are indexed by their segments, a few more than needed. These spares let a set leave
   out its empty segments, which would match too many others.
 
+Each text is compared with the first one that shares a signature. A passage that many dissimilar
+texts hold would make all further pairs of a signature too many. Texts that still share signatures
+across groups are therefore dealt into the finest segments, one for each n-gram. Similar sets differ
+in at most a fifth of either, so each is indexed by that many of its n-grams and one more, and the
+allocation takes those that are rarest in the corpus.
+
 Candidates pass two cheap tests that no similar pair fails, one on the sizes of their sets and one
 on histograms of their n-grams. They are then verified on the n-grams themselves, and similar texts
 joined into groups.
@@ -17,6 +23,7 @@ joined into groups.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import lru_cache
 from math import ceil, exp, sqrt
 
@@ -35,6 +42,8 @@ WORDS = 5
 SMALL = 8
 # The largest size of a band over its smallest.
 BAND = 1.5
+# N-grams are counted in this many bins to tell common ones from rare ones.
+BINS = 1 << 18
 LOWER = np.arange(256, dtype="u1")
 LOWER[65:91] += 32
 SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
@@ -93,19 +102,14 @@ def segments(number: int) -> tuple[int, int]:
     return needed + spare, spare
 
 
-def signatures(grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of which two similar sets share at least one, each with the set's reach.
-
-    The reach is the number of segments used beyond the spares. Two similar sets share at least
-    as many signatures of a band as the smaller reach exceeds the most they can differ in.
-    """
-    size, out, reach = len(grams), [], []
+def signatures(grams: np.ndarray) -> np.ndarray:
+    """Hashes of which two similar sets share at least one."""
+    size, out = len(grams), []
     worth = joined(grams, np.uint64(0), 77)
     for number in bands(size) if size else ():
         if number == 0:
             total = worth.sum(dtype="u8")
             out.append(joined(np.append(total, total - worth), np.uint64(0), 0))
-            reach.append(np.zeros(size + 1, "i4"))
             continue
         count, spare = segments(number)
         # Enough for the largest difference that this set can have from one in this band.
@@ -120,8 +124,11 @@ def signatures(grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
             empty = np.setdiff1d(np.arange(used), names)
             names, sums = np.append(names, empty), np.append(sums, np.zeros(len(empty), "u8"))
         out.append(joined(sums, np.full(len(sums), number, "u8"), names + 1))
-        reach.append(np.full(len(sums), used - spare, "i4"))
-    return (np.concatenate(out), np.concatenate(reach)) if out else (np.zeros(0, "u8"), np.zeros(0, "i4"))
+    return np.concatenate(out) if out else np.zeros(0, "u8")
+
+
+def bins(grams: np.ndarray) -> np.ndarray:
+    return (joined(grams, np.uint64(0), 79) >> np.uint64(33)).astype("i8") % BINS
 
 
 def histogram(grams: np.ndarray) -> bytes | None:
@@ -153,8 +160,8 @@ def similar(one: np.ndarray, two: np.ndarray) -> bool:
 def indexed(texts: DataFrame) -> DataFrame:
     """A row for each signature of each text, and one for the text itself.
 
-    ``size`` is the set's size in the text's own row, and -1 less the reach in the others. Only
-    the text's own row has its ``histogram``.
+    ``size`` is the set's size in the text's own row, and -1 in the others. Only the text's own
+    row has its ``histogram``.
     """
 
     def make():
@@ -163,9 +170,9 @@ def indexed(texts: DataFrame) -> DataFrame:
             for i, text in enumerate(batch.column(1)):
                 grams = ngrams(text.as_py())
                 histograms.append(histogram(grams))
-                marks, reach = signatures(grams)
+                marks = signatures(grams)
                 owner.append(np.full(len(marks) + 1, i))
-                sizes.append(np.append(-1 - reach, len(grams)))
+                sizes.append(np.append(np.full(len(marks), -1), len(grams)))
                 found.append(np.append(marks, np.uint64(i)))
             owner, sizes, found = (np.concatenate(x) if x else np.zeros(0, "i8") for x in (owner, sizes, found))
             keys = batch.column(0).take(pa.array(owner, pa.int64()))
@@ -179,6 +186,49 @@ def indexed(texts: DataFrame) -> DataFrame:
     return rows.withColumn("signature", F.when(F.col("size") >= 0, F.xxhash64("key")).otherwise(F.col("signature")))
 
 
+def commonness(texts: DataFrame) -> np.ndarray:
+    """For each bin of n-grams, the magnitude of its count over all texts.
+
+    Every task reports only the bins that stand out in it; the others count as rare. There are at
+    most ``BINS`` rows in the result, whatever the corpus.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(BINS, "i8")
+        for batch in batches:
+            for text in batch.column(0):
+                np.add.at(counts, bins(ngrams(text.as_py())), 1)
+        found = np.flatnonzero(counts > 3 + 2 * counts.mean())
+        yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(counts[found])], ["bin", "texts"])
+
+    rows = texts.select("body").mapInArrow(run, "bin long, texts long").groupBy("bin").agg(F.sum("texts").alias("texts"))
+    found = rows.toPandas()
+    magnitude = np.zeros(BINS, "u1")
+    magnitude[found["bin"].to_numpy("i8")] = np.log2(found["texts"].to_numpy("f8")).astype("u1")
+    return magnitude
+
+
+def rarest(grams: np.ndarray, magnitude: np.ndarray) -> np.ndarray:
+    """The rarest n-grams of a set, of which two similar sets share at least one."""
+    return grams[np.lexsort((grams, magnitude[bins(grams)]))[: len(grams) // 5 + 1]]
+
+
+def rare_ngrams(texts: DataFrame) -> DataFrame:
+    """The rarest n-grams of each text: ``key`` and ``gram``."""
+    magnitude = commonness(texts)
+
+    def make():
+        def run(batch: pa.RecordBatch) -> pa.RecordBatch:
+            found = [rarest(ngrams(text.as_py()), magnitude) for text in batch.column(1)]
+            owner = np.repeat(np.arange(len(found)), [len(x) for x in found])
+            grams = np.concatenate(found) if found else np.zeros(0, "u8")
+            return pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(owner)), pa.array(grams.astype("i8"))], ["key", "gram"])
+
+        return run
+
+    return map_slices(texts, make, "key long, gram long")
+
+
 def near_in_content(pairs: DataFrame, histograms: DataFrame) -> DataFrame:
     """The pairs (``key``, ``other``) whose histograms allow them to be similar."""
     others = histograms.select(F.col("key").alias("other"), F.col("histogram").alias("other_histogram"))
@@ -249,6 +299,14 @@ def components(links: DataFrame) -> DataFrame:
     return edges.groupBy("key").agg(F.min("other").alias("component"))
 
 
+def across_groups(rows: DataFrame, groups: DataFrame, by: str) -> DataFrame:
+    """The rows whose value of ``by`` occurs in several groups, with their ``component``."""
+    placed = rows.join(groups, "key", "left").withColumn("component", F.coalesce("component", "key"))
+    sharing = Window.partitionBy(by)
+    both = placed.select("*", F.min("component").over(sharing).alias("a"), F.max("component").over(sharing).alias("b"))
+    return both.where("a < b").drop("a", "b")
+
+
 def similar_groups(df: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Group whole texts that are linked by a Jaccard similarity of 0.8 or more.
 
@@ -279,21 +337,15 @@ def similar_groups(df: DataFrame, key: str = "doc_id", text: str = "text") -> Da
     links = checkpoint(verified(pairs, texts))
     groups = checkpoint(components(links))
 
-    # Texts that share a signature and are still in different groups are compared directly.
-    reach = (-1 - F.col("size")).alias("reach")
-    placed = shared.select("key", "signature", reach).join(broadcast_if_small(groups), "key", "left").withColumn("component", F.coalesce("component", "key"))
-    mixed = placed.select("*", F.min("component").over(sharing).alias("a"), F.max("component").over(sharing).alias("b"))
-    rest = checkpoint(mixed.where("a < b").drop("a", "b"))
-    one, two = rest.alias("one"), rest.alias("two")
-    apart = (F.col("one.signature") == F.col("two.signature")) & (F.col("one.component") < F.col("two.component"))
-    met = (
-        one.join(two, apart)
-        .groupBy(F.greatest("one.key", "two.key").alias("key"), F.least("one.key", "two.key").alias("other"))
-        .agg(F.count(F.lit(1)).alias("common"), F.min(F.least("one.reach", "two.reach")).alias("reach"))
-    )
-    # Sets that differ in few enough n-grams share more signatures than chance gives.
-    differ = F.floor((F.col("most") + F.col("other_most")) / 9)
-    more = near_in_size(met, ranges).where(F.col("common") >= F.col("reach") - differ).select("key", "other")
+    # Texts that share a signature and are still in different groups are compared by rare n-grams.
+    placed = broadcast_if_small(groups)
+    apart = checkpoint(across_groups(shared.select("key", "signature"), placed, "signature").select("key").distinct())
+    rare = rare_ngrams(texts.join(broadcast_if_small(apart), "key", "left_semi"))
+    rare = checkpoint(across_groups(rare, placed, "gram"))
+    one, two = rare.alias("one"), rare.alias("two")
+    met = (F.col("one.gram") == F.col("two.gram")) & (F.col("one.component") < F.col("two.component"))
+    more = one.join(two, met).select(F.greatest("one.key", "two.key").alias("key"), F.least("one.key", "two.key").alias("other")).distinct()
+    more = near_in_size(more, ranges)
     more = checkpoint(near_in_content(more, histograms).join(pairs, ["key", "other"], "left_anti"))
     found = checkpoint(verified(more, texts))
     if not found.isEmpty():

@@ -31,6 +31,11 @@ def test_similar_groups(spark):
             for _ in range(rng.randint(0, max(1, size // 18))):
                 text[rng.randrange(len(text))] = rng.choice(vocabulary)
             rows.append((len(rows), rng.choice([" ", "\n"]).join(text[rng.randint(0, 1) :] or text)))
+    # Dissimilar texts that share most of a passage, some with a near copy.
+    passage = [rng.choice(vocabulary) for _ in range(60)]
+    for _ in range(40):
+        text = passage + [rng.choice(vocabulary) for _ in range(rng.randint(8, 40))]
+        rows += [(len(rows) + i, " ".join(text[i:])) for i in range(rng.randint(1, 2))]
     rows += [(9000, None), (9001, ""), (9002, " \n"), (9003, "x" * 5000), (9004, rows[5][1]), (9004, rows[5][1])]
     sets, root = [ngrams(t) for _, t in rows], {k: k for k, _ in rows}
 
