@@ -23,6 +23,7 @@ from ledgerline.operators import (
     quality,
     refine,
     risk,
+    tracing,
 )
 from ledgerline.plans import jobs
 from ledgerline.schema import (
@@ -439,6 +440,11 @@ def silver_stream_upsert(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def silver_history_job(spark: SparkSession, root: str) -> DataFrame:
+    """Write every version of each transaction with the time it was valid; returns the table."""
+    return jobs.silver_history_job(spark, table_path(root, "txn_landed"), work_path(spark, "silver-history"))
+
+
 def gold_job(spark: SparkSession, root: str) -> DataFrame:
     """Publish the Gold marts from Silver; returns the day-and-type rows."""
     work = work_path(spark, "gold")
@@ -458,6 +464,15 @@ def gold_incremental_refresh(spark: SparkSession, root: str) -> DataFrame:
     return jobs.gold_incremental_refresh(spark, landed(spark, root), f"{work}/gold", DEFAULT_MERGE_CUTOFF)
 
 
+def gold_refresh_from_silver(spark: SparkSession, root: str) -> DataFrame:
+    """Silver and Gold of all loads but the newest, then brought up to date with that one."""
+    work, bronze = work_path(spark, "gold-from-silver"), table_path(root, "txn_landed")
+    newest = landed(spark, root).agg(F.max("ingest_timestamp")).first()[0]
+    jobs.silver_job(spark, bronze, f"{work}/silver", until=newest)
+    jobs.gold_job(spark, jobs.read_silver(spark, f"{work}/silver"), f"{work}/gold", 100)
+    return jobs.merge_and_refresh(spark, bronze, f"{work}/silver", f"{work}/gold", newest)
+
+
 # Model
 
 
@@ -513,3 +528,14 @@ def activity_before_opening(spark: SparkSession, root: str) -> DataFrame:
 def channel_daily_mix(spark: SparkSession, root: str) -> DataFrame:
     """Rows, amount and fraud rate per day and channel over Silver."""
     return risk.channel_daily_mix(silver(spark, root))
+
+
+def transfer_cashout_trace(spark: SparkSession, root: str) -> DataFrame:
+    """What each transfer's receiver cashes out within 24 hours."""
+    columns = ["transaction_id", "type", "step", "amount", "nameOrig", "nameDest"]
+    return tracing.transfer_cashout_trace(checkpoint(silver(spark, root).select(columns)))
+
+
+def fraud_account_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Accounts grouped by the fraudulent transactions that link them."""
+    return tracing.fraud_account_groups(silver(spark, root))

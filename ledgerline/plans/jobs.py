@@ -16,11 +16,11 @@ from datetime import datetime, timezone
 
 from pyspark.errors import AnalysisException
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerline.operators import augment, audit, marts, merge, model, refine
+from ledgerline.operators import augment, audit, history, marts, merge, model, refine
 from ledgerline.operators.marts import with_day_bucket
 from ledgerline.schema import (
     DEFAULT_BATCH_SIZE,
@@ -258,6 +258,12 @@ def read_silver(
     return table.select(*[c for c in SILVER_COLUMNS if c in table.columns], *extra)
 
 
+def in_days(days: list[int | None], column: str = "day_bucket") -> Column:
+    """Whether a row's day is one of ``days``, NULL matching NULL; as a filter it prunes partitions."""
+    known = F.col(column).isin([d for d in days if d is not None])
+    return (F.col(column).isNotNull() & known) | (F.col(column).isNull() & F.lit(None in days))
+
+
 def upsert_table(
     spark: SparkSession,
     source: DataFrame,
@@ -288,11 +294,7 @@ def upsert_table(
     days = [r[0] for r in source.select(partition_col).distinct().collect()]
     if not days:
         return
-    known = [d for d in days if d is not None]
-    pick = F.col(partition_col).isin(known) if known else F.lit(False)
-    if len(known) < len(days):
-        pick = pick | F.col(partition_col).isNull()
-    current = spark.read.option("mergeSchema", "true").parquet(table_path).where(pick)
+    current = spark.read.option("mergeSchema", "true").parquet(table_path).where(in_days(days, partition_col))
     if prefer == "source":
         merged = merge.merge_upsert(current, source)
     elif prefer == "latest":
@@ -353,6 +355,14 @@ def silver_job(
     return counts
 
 
+def silver_history_job(spark: SparkSession, bronze_path: str, history_path: str) -> DataFrame:
+    """Write every version of each transaction, as ``transaction_history`` finds them in Bronze,
+    and return the stored table."""
+    landed = spark.read.option("mergeSchema", "true").parquet(bronze_path)
+    sinks.replace(history.transaction_history(landed), history_path)
+    return spark.read.parquet(history_path)
+
+
 # Gold
 
 
@@ -463,11 +473,7 @@ def gold_refresh_from_silver(
     those Silver partitions are read, and only those Gold partitions are rewritten.
     """
     touched = [r[0] for r in days.select("day_bucket").distinct().collect()]
-    known = [d for d in touched if d is not None]
-    pick = F.col("day_bucket").isin(known) if known else F.lit(False)
-    if len(known) < len(touched):
-        pick = pick | F.col("day_bucket").isNull()
-    rows = spark.read.option("mergeSchema", "true").parquet(silver_path).where(pick)
+    rows = spark.read.option("mergeSchema", "true").parquet(silver_path).where(in_days(touched))
     summary = checkpoint(marts.day_type_summary(rows.drop("day_bucket")))
     sinks.overwrite_partitions(
         summary.select("day_bucket", "type", "transaction_count", "total_amount", "avg_amount"),
@@ -480,6 +486,20 @@ def gold_refresh_from_silver(
     return summary
 
 
+def merge_and_refresh(
+    spark: SparkSession, bronze_path: str, silver_path: str, gold_root: str, cutoff: datetime
+) -> DataFrame:
+    """Merge the loads from ``cutoff`` on into Silver and bring the Gold day marts up to date.
+
+    Returns all of Gold's day-and-type rows; ``refreshed`` marks the days that were recomputed.
+    """
+    silver_job(spark, bronze_path, silver_path, since=cutoff)
+    days = checkpoint(touched_days(spark.read.option("mergeSchema", "true").parquet(bronze_path), cutoff))
+    gold_refresh_from_silver(spark, silver_path, gold_root, days)
+    touched = [r[0] for r in days.collect()]
+    return read_gold_summary(spark, gold_root).withColumn("refreshed", in_days(touched))
+
+
 # Model
 
 
@@ -552,5 +572,20 @@ WHERE g.day_bucket IN (
 """
 
 
+def _newest_load_sql() -> str:
+    from ledgerline.operators.marts import GOLD_SUMMARY_SQL
+
+    return f"""
+SELECT g.*, EXISTS (
+    SELECT 1 FROM ({refine.KEYED_LANDED_SQL}) k
+    WHERE k.ingest_timestamp = (SELECT max(ingest_timestamp) FROM txn_landed)
+      AND CAST(k.step // 24 AS INTEGER) IS NOT DISTINCT FROM g.day_bucket) AS refreshed
+FROM ({GOLD_SUMMARY_SQL}) g
+"""
+
+
+# DuckDB: Gold over all loads, with the days that the newest load touches marked.
+GOLD_REFRESH_FROM_SILVER_SQL = _newest_load_sql()
+
 # DuckDB: Gold over all loads for the days that loads from 2026-02-25 on touch.
 GOLD_INCREMENTAL_REFRESH_SQL = _refresh_sql()
