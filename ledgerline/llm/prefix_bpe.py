@@ -9,6 +9,7 @@ from the end of the word gives its ids, without running the merges.
 from __future__ import annotations
 
 from functools import lru_cache
+from struct import pack
 
 import ahocorasick
 import numpy as np
@@ -47,6 +48,7 @@ class PrefixEncoder(dict):
             if self.origins[merged] is None:
                 self.origins[merged] = (*divmod(key, vocabulary.size), rank)
         self.formed: dict[int, bool] = {}
+        self.known: dict[str, bytes] = {}  # chunks with other punctuation or case share their words
 
     @staticmethod
     def marked(word: str) -> str:
@@ -91,30 +93,38 @@ class PrefixEncoder(dict):
 
     def encode_word(self, word: str) -> list[int]:
         """The ids of one word, spelt in the byte alphabet."""
-        last: list[tuple[int, int] | None] = [None] * (len(word) + 1)
+        # For each prefix, its last token and where that token starts; -1 stands for none.
+        last, starts = [-1] * (len(word) + 1), [0] * (len(word) + 1)
+        pairs, size = self.pairs, self.vocabulary.size
         for end, (length, token) in self.automaton.iter(self.marked(word)):
-            start = end + 1 - length
-            if last[end + 1] or not self.forms(token):
+            end += 1
+            start = end - length
+            if last[end] >= 0 or (start and last[start] < 0):
                 continue
-            if start:
-                if not last[start]:
-                    continue
-                key = last[start][1] * self.vocabulary.size + token
-                if key not in self.pairs:
-                    self.pairs[key] = self.compatible(last[start][1], token)
-                if not self.pairs[key]:
-                    continue
-            last[end + 1] = (start, token)
+            key = last[start] * size + token  # negative at the start of the word
+            fits = pairs.get(key)
+            if fits is None:
+                fits = pairs[key] = self.forms(token) and (not start or self.compatible(last[start], token))
+            if fits:
+                last[end], starts[end] = token, start
         ids, at = [], len(word)
         while at:
-            at, token = last[at]
-            ids.append(token)
+            ids.append(last[at])
+            at = starts[at]
         return ids[::-1]
 
     def __missing__(self, chunk: str) -> bytes:
-        ids = [i for word in self.vocabulary.words(chunk) for i in self.encode_word(word)]
-        packed = np.array(ids, "<u4").tobytes()
-        if len(chunk) < 100:
+        short = len(chunk) < 100
+        packed = b""
+        for word in self.vocabulary.words(chunk):
+            ids = self.known.get(word)
+            if ids is None:
+                found = self.encode_word(word)
+                ids = pack(f"<{len(found)}I", *found)
+                if short:
+                    self.known[word] = ids
+            packed += ids
+        if short:
             self[chunk] = packed
         return packed
 
@@ -124,6 +134,7 @@ class PrefixEncoder(dict):
             return b""
         if len(self) > REMEMBERED:
             self.clear()
+            self.known.clear()
         if len(self.pairs) > 4 * REMEMBERED:
             self.pairs.clear()
         parts, special = self.vocabulary.parts(text)
