@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 
 from ledgerline.llm import (
     cotraining,
+    decontamination,
     digest_index,
+    filter_audit,
     jaccard_join,
     order_minhash,
     pattern_packing,
@@ -122,3 +124,18 @@ def training_matrices(spark: SparkSession, folder: str) -> DataFrame:
     """All documents as packed rows of 2,048 token ids with segment lengths and positions."""
     docs = table(spark, folder, "documents")
     return sequence_matrices.packed_matrices(docs, tokenizer("byte_bpe_50k.json"))
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What each of five text filters removes, in every order and for each source."""
+    return filter_audit.audit_filters(table(spark, folder, "documents"), table(spark, folder, "labels"))
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """The words of every document that also stand in a benchmark, and the items they come from."""
+    found = decontamination.benchmark_overlap(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+    hit = decontamination.hit_words()
+    return found.select(
+        "doc_id", "n_words", hit.alias("n_hit"), F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (hit > 0).alias("contaminated"),
+    )
