@@ -9,7 +9,9 @@ Cold keys join as usual. Adaptive execution can still split what remains uneven.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.session import broadcast_if_small
@@ -50,15 +52,17 @@ def salted_join(
 
     ``other`` must hold at most one row per key for hot keys to be copied safely; ``hot``
     lists the hot key values (see ``hot_keys``). A fact row's bucket is a hash of its values, so
-    a task that runs again deals out its rows in the same way.
+    a task that runs again deals out its rows in the same way. Rows with a NULL key match nothing
+    and are spread as well, however many there are.
     """
     if how not in ("inner", "left"):
         raise ValueError("salted_join supports inner and left joins")
     flags = F.broadcast(hot.select(*keys).distinct().withColumn("_hot", F.lit(True)))
     spread = F.pmod(F.xxhash64(*[fact[c] for c in fact.columns]), F.lit(salts))
+    keyless = reduce(Column.__or__, [F.col(k).isNull() for k in keys])
     left = (
         fact.join(flags, keys, "left")
-        .withColumn("_salt", F.when(F.col("_hot"), spread).otherwise(F.lit(0)).cast("int"))
+        .withColumn("_salt", F.when(F.col("_hot") | keyless, spread).otherwise(F.lit(0)).cast("int"))
         .drop("_hot")
     )
     copies = F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(

@@ -8,15 +8,18 @@ the Bronze table ``txn_landed`` with the same steps the Silver job runs.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import logging
 
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.operators import (
     audit,
     augment,
+    behaviour,
     features,
     geo,
+    history,
     marts,
     merge,
     model,
@@ -25,7 +28,7 @@ from ledgerline.operators import (
     risk,
     tracing,
 )
-from ledgerline.plans import jobs
+from ledgerline.plans import jobs, volumes
 from ledgerline.schema import (
     CHANNEL_ADDED_AT,
     DEFAULT_BATCH_SIZE,
@@ -39,6 +42,7 @@ from ledgerline.schema import (
 from ledgerline.session import checkpoint, work_path
 from ledgerline.sources.readers import (
     csv_line_fields,
+    inferred_types,
     read_table,
     stream_location,
     table_path,
@@ -48,6 +52,9 @@ from ledgerline.sources.readers import (
 from ledgerline.streaming import bronze_stream, silver_stream
 
 
+log = logging.getLogger("ledgerline.catalog")
+
+
 def landed(spark: SparkSession, root: str) -> DataFrame:
     """The Bronze table: every load appended, with lineage columns."""
     return read_table(spark, root, "txn_landed")
@@ -67,10 +74,17 @@ def seed_cast_schema(spark: SparkSession, root: str) -> DataFrame:
 
 
 def csv_scan(spark: SparkSession, root: str) -> DataFrame:
-    """The seed typed from CSV files as delivered, whose headers differ."""
+    """The seed typed from CSV files as delivered, whose headers differ; logs what type each column looks like."""
+    for column in seed_schema_inference(spark, root).collect():
+        log.info("seed column %s looks like %s", column["column_name"], column["inferred_type"])
     return refine.read_text_layout(csv_line_fields(read_table(spark, root, "txn_seed_csv")))
 
 
+def seed_schema_inference(spark: SparkSession, root: str) -> DataFrame:
+    """The narrowest type that holds all values of each column in the seed files."""
+    return inferred_types(read_table(spark, root, "txn_seed_csv"))
+
+
 def drop_null_keys(spark: SparkSession, root: str) -> DataFrame:
     """Bronze rows that have a payer, a non-NaN amount and a type."""
     return refine.drop_null_keys(landed(spark, root))
@@ -473,6 +487,34 @@ def gold_refresh_from_silver(spark: SparkSession, root: str) -> DataFrame:
     return jobs.merge_and_refresh(spark, bronze, f"{work}/silver", f"{work}/gold", newest)
 
 
+def top_accounts_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """The top payers of all loads but the newest, then brought up to date with that one."""
+    work, bronze = work_path(spark, "top-accounts"), table_path(root, "txn_landed")
+    newest = landed(spark, root).agg(F.max("ingest_timestamp")).first()[0]
+    jobs.silver_job(spark, bronze, f"{work}/silver", until=newest)
+    volumes.store_volumes(spark, f"{work}/silver", f"{work}/gold", 100)
+    return volumes.refresh_top_accounts(spark, bronze, f"{work}/silver", f"{work}/gold", newest, 100)
+
+
+# Behaviour
+
+
+def rolling_distinct_receivers(spark: SparkSession, root: str) -> DataFrame:
+    """Different receivers each payer paid in the 24 hours up to each Silver row."""
+    rows = checkpoint(silver(spark, root).select("transaction_id", "nameOrig", "nameDest", "step"))
+    return behaviour.rolling_distinct_receivers(rows, 24)
+
+
+def point_in_time_features(spark: SparkSession, root: str) -> DataFrame:
+    """What was known of each transaction's payer and receiver at its hour."""
+    return behaviour.point_in_time_features(checkpoint(history.transaction_history(landed(spark, root))))
+
+
+def load_amount_drift(spark: SparkSession, root: str) -> DataFrame:
+    """How far each type's amounts moved from one load to the next."""
+    return behaviour.load_amount_drift(refine.drop_null_keys(refine.cast_schema(landed(spark, root))))
+
+
 # Model
 
 

@@ -29,11 +29,12 @@ from ledgerline.schema import (
     DEFAULT_TARGET_ROWS,
     DEFAULT_TOP_N,
     SILVER_COLUMNS,
+    SILVER_SCHEMA,
     TXN_COLUMNS,
 )
 from ledgerline.session import broadcast_if_small, checkpoint, work_path
 from ledgerline.sources import sinks
-from ledgerline.sources.readers import read_parquet, with_dense_row_index
+from ledgerline.sources.readers import read_parquet, read_stored, with_dense_row_index
 
 log = logging.getLogger("ledgerline.jobs")
 
@@ -219,23 +220,26 @@ def bronze_job(
     """Append every raw row to Bronze with its load time and source path.
 
     Nothing is cast, trimmed or dropped. A missing input path fails the job. Rerunning
-    appends all rows again under the new load time. Returns the rows of this load.
+    appends all rows again, also under a load time that was used before. Returns the rows with
+    this load time.
     """
     if table_exists(spark, f"{bronze_path}/_spark_metadata", "text"):
         raise ValueError(f"{bronze_path} is written by a stream; its readers would not see these rows")
     raw = read_raw(spark, raw_path)
     load_time = load_time or datetime.now(timezone.utc)
     rows_read = raw.agg(F.count(F.lit(1))).first()[0]
+
+    def loaded() -> DataFrame:
+        return spark.read.parquet(bronze_path).where(F.col("ingest_timestamp") == F.lit(load_time).cast("timestamp"))
+
+    before = loaded().count() if table_exists(spark, bronze_path) else 0
     stamped = refine.add_ingest_metadata(raw, F.lit(load_time), source_path or raw_path)
     sinks.append(stamped, bronze_path)
-    this_load = spark.read.parquet(bronze_path).where(
-        F.col("ingest_timestamp") == F.lit(load_time).cast("timestamp")
-    )
-    appended = this_load.agg(F.count(F.lit(1))).first()[0]
+    appended = loaded().count() - before
     log.info("bronze: read %d rows, appended %d rows", rows_read, appended)
     if appended != rows_read:
         raise RuntimeError(f"bronze: read {rows_read} rows but stored {appended}")
-    return this_load
+    return loaded()
 
 
 # Silver
@@ -248,12 +252,12 @@ def read_silver(
 
     Without ``schema`` the file schemas are merged, which reads every file footer; callers
     that know the table's schema can pass it to skip that, and files lacking a column then
-    read it as NULL.
+    read it as NULL. A table stored from loads without any row is empty.
     """
-    reader = spark.read.schema(schema) if schema is not None else spark.read.option(
-        "mergeSchema", "true"
-    )
-    table = reader.parquet(silver_path)
+    if schema is not None:
+        table = spark.read.schema(schema).parquet(silver_path)
+    else:
+        table = read_stored(spark, silver_path, SILVER_SCHEMA)
     extra = [c for c in table.columns if c not in SILVER_COLUMNS and c != "day_bucket"]
     return table.select(*[c for c in SILVER_COLUMNS if c in table.columns], *extra)
 
@@ -313,15 +317,20 @@ def log_merge(spark: SparkSession, merges: str, staged: str, finished: bool) ->
     sinks.append(entry.coalesce(1), merges)
 
 
-def finish_merge(spark: SparkSession, merges: str, table_path: str, partition_col: str) -> None:
-    """Put the staged copy that isn't in place yet, if there is one, into the table."""
+def unfinished_merges(spark: SparkSession, merges: str) -> list[str]:
+    """The runs in a log of merges that began and never ended; usually none."""
     if not table_exists(spark, merges):
-        return
+        return []
     entries = spark.read.parquet(merges).groupBy("staged").agg(F.max("finished").alias("finished"))
-    for row in entries.where(~F.col("finished")).collect():
-        copy = spark.read.option("mergeSchema", "true").parquet(row["staged"])
+    return [row["staged"] for row in entries.where(~F.col("finished")).collect()]
+
+
+def finish_merge(spark: SparkSession, merges: str, table_path: str, partition_col: str) -> None:
+    """Put the staged copy that isn't in place yet, if there is one, into the table."""
+    for staged in unfinished_merges(spark, merges):
+        copy = spark.read.option("mergeSchema", "true").parquet(staged)
         sinks.overwrite_partitions(copy, table_path, partition_col)
-        log_merge(spark, merges, row["staged"], True)
+        log_merge(spark, merges, staged, True)
 
 
 def silver_job(
@@ -345,6 +354,7 @@ def silver_job(
         landed = landed.where(F.col("ingest_timestamp") < F.lit(until))
     counts = refine.stage_row_counts(landed)
     c = counts.first()
+    counts = spark.createDataFrame([c], counts.schema)
     log.info(
         "silver: read %d, dropped %d for nulls, %d as duplicates, %d to merge",
         c["rows_read"], c["dropped_null"], c["dropped_duplicate"], c["rows_stored"],
@@ -411,8 +421,9 @@ def payer_days_job(spark: SparkSession, silver: DataFrame, path: str) -> DataFra
 
 def read_gold_summary(spark: SparkSession, gold_root: str) -> DataFrame:
     """Both day marts joined back into one day-and-type table."""
-    daily = spark.read.parquet(f"{gold_root}/daily_metrics")
-    fraud = spark.read.parquet(f"{gold_root}/fraud_summary").drop("transaction_count")
+    group = "day_bucket int, type string, transaction_count bigint"
+    daily = read_stored(spark, f"{gold_root}/daily_metrics", f"{group}, total_amount double, avg_amount double")
+    fraud = read_stored(spark, f"{gold_root}/fraud_summary", f"{group}, fraud_count bigint, fraud_rate double").drop("transaction_count")
     return daily.join(fraud, [daily["day_bucket"].eqNullSafe(fraud["day_bucket"]),
                               daily["type"].eqNullSafe(fraud["type"])]).select(
         daily["day_bucket"].cast("int").alias("day_bucket"), daily["type"], "transaction_count",
@@ -473,7 +484,7 @@ def gold_refresh_from_silver(
     those Silver partitions are read, and only those Gold partitions are rewritten.
     """
     touched = [r[0] for r in days.select("day_bucket").distinct().collect()]
-    rows = spark.read.option("mergeSchema", "true").parquet(silver_path).where(in_days(touched))
+    rows = read_stored(spark, silver_path, SILVER_SCHEMA).where(in_days(touched))
     summary = checkpoint(marts.day_type_summary(rows.drop("day_bucket")))
     sinks.overwrite_partitions(
         summary.select("day_bucket", "type", "transaction_count", "total_amount", "avg_amount"),

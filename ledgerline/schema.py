@@ -76,5 +76,17 @@ DEFAULT_MERGE_CUTOFF = datetime(2026, 2, 25, tzinfo=timezone.utc)
 # Load-time from which Bronze rows carry the channel column.
 CHANNEL_ADDED_AT = datetime(2026, 2, 19, tzinfo=timezone.utc)
 
+# Silver's columns with their types, and the day that partitions it.
+SILVER_SCHEMA = T.StructType(
+    TXN_SCHEMA.fields
+    + [
+        T.StructField("ingest_timestamp", T.TimestampType()),
+        T.StructField("source_file", T.StringType()),
+        T.StructField("channel", T.StringType()),
+        T.StructField(KEY_COLUMN, T.StringType()),
+        T.StructField("day_bucket", T.IntegerType()),
+    ]
+)
+
 # Column order of the Silver table.
 SILVER_COLUMNS = TXN_COLUMNS + LOAD_COLUMNS + ["channel", KEY_COLUMN]

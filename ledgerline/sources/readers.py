@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ledgerline.functions.columns import parse_double_text, parse_int_text
 from ledgerline.schema import TXN_COLUMNS
 from ledgerline.session import broadcast_if_small
 
@@ -45,6 +47,20 @@ def read_parquet(spark: SparkSession, path: str, schema: T.StructType | None = N
     return reader.parquet(path)
 
 
+def read_stored(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
+    """A table that a job stored, with the schemas of its files merged.
+
+    A partitioned table that was stored without any row has no files; it reads as an empty table of
+    ``schema``. A missing path is an error.
+    """
+    try:
+        return spark.read.option("mergeSchema", "true").parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+            raise
+        return spark.createDataFrame([], schema)
+
+
 def read_seed_csv(
     spark: SparkSession, path: str, infer_schema: bool = False
 ) -> DataFrame:
@@ -64,12 +80,11 @@ def read_seed_csv(
     )
 
 
-def csv_line_fields(lines: DataFrame) -> DataFrame:
-    """The layout's fields as text from the lines of CSV files whose headers differ.
+def named_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Split the lines of CSV files, and find the header of each file.
 
-    ``lines`` has ``file_name``, ``line_no`` (1 is the header) and ``line``. Each field goes to the
-    column its own file's header names. Missing and empty fields are NULL, empty lines are left
-    out, and repeated lines stay.
+    ``lines`` has ``file_name``, ``line_no`` (1 is the header) and ``line``. Returns the other lines
+    that aren't empty with their ``fields`` and ``header``, and the headers by ``file_name``.
     """
     pattern = F.lit(r',("(?:[^"]|"")*"|[^,]*)')
     quoted = F.regexp_extract_all(F.concat(F.lit(","), "line"), pattern, F.lit(1))
@@ -79,13 +94,45 @@ def csv_line_fields(lines: DataFrame) -> DataFrame:
         return F.when(field.startswith('"'), inner).when(field != "", field)
 
     split = lines.where(F.col("line") != "").withColumn("fields", F.transform(quoted, value))
-    # One row for each file; the planner broadcasts them if their size allows.
     headers = split.where("line_no = 1").select("file_name", F.col("fields").alias("header"))
-    named = split.where("line_no > 1").join(headers, "file_name")
+    small = broadcast_if_small(headers, MAX_INDEXED_FILES)
+    return split.where("line_no > 1").join(small, "file_name"), headers
+
+
+def csv_line_fields(lines: DataFrame) -> DataFrame:
+    """The layout's fields as text from the lines of CSV files whose headers differ.
+
+    ``lines`` are as for ``named_lines``. Each field goes to the column its own file's header names.
+    Missing and empty fields are NULL, empty lines are left out, and repeated lines stay.
+    """
+    named, _ = named_lines(lines)
     at = {c: F.array_position("header", c).cast("int") - 1 for c in TXN_COLUMNS}
     return named.select(*[F.when(i >= 0, F.get("fields", i)).alias(c) for c, i in at.items()])
 
 
+def inferred_types(lines: DataFrame) -> DataFrame:
+    """The narrowest type that holds all values of each column the files' headers name.
+
+    ``lines`` are as for ``named_lines``. One row for each ``column_name``: ``inferred_type`` (``int``,
+    ``double`` or ``string``, by the rules for text fields; ``string`` without any value),
+    ``file_count`` and ``value_count`` (fields that aren't empty). Types form an order, so every task
+    reports the widest one it met for a column, and no value is shuffled.
+    """
+    named, headers = named_lines(lines)
+    placed = named.select(F.explode(F.arrays_zip(F.col("header").alias("name"), F.col("fields").alias("value"))).alias("of"))
+    value = F.col("of.value")
+    width = F.when(parse_int_text(value).isNotNull(), 0).when(parse_double_text(value).isNotNull(), 1).otherwise(2)
+    # Fields beyond the header have no name, and those a line doesn't reach no value.
+    found = placed.where(F.col("of.name").isNotNull() & (value != "")).groupBy(F.col("of.name").alias("column_name"))
+    values = found.agg(F.count(F.lit(1)).alias("value_count"), F.max(width).alias("width"))
+    names = headers.select(F.explode(F.array_distinct("header")).alias("column_name")).where("column_name is not null")
+    return names.groupBy("column_name").agg(F.count(F.lit(1)).alias("file_count")).join(values, "column_name", "left").select(
+        "column_name",
+        F.coalesce(F.get(F.array(F.lit("int"), F.lit("double"), F.lit("string")), F.col("width")), F.lit("string")).alias("inferred_type"),
+        "file_count", F.coalesce("value_count", F.lit(0)).alias("value_count"),
+    )
+
+
 def with_file_row_id(df: DataFrame, name: str = "row_id") -> DataFrame:
     """Add a 64-bit row identity from the source file and the row's position in it.
 

@@ -9,7 +9,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from ledgerline.operators import features, marts, refine
-from ledgerline.plans import catalog, jobs
+from ledgerline.plans import catalog, jobs, volumes
 from ledgerline.schema import DEFAULT_MERGE_CUTOFF, SILVER_COLUMNS, TXN_COLUMNS
 from ledgerline.streaming import bronze_stream, silver_stream
 from tests.frames import data_dir, same_rows
@@ -37,6 +37,58 @@ def test_bronze_appends_each_run_and_fails_without_input(spark, tmp_path):
         jobs.bronze_job(spark, str(tmp_path / "missing"), bronze, t1)
 
 
+def test_bronze_accepts_a_load_time_twice(spark, tmp_path):
+    raw, bronze = f"{data_dir('sf0.001')}/txn_raw.parquet", str(tmp_path / "bronze")
+    when = datetime(2026, 3, 1, tzinfo=timezone.utc)
+    n = jobs.bronze_job(spark, raw, bronze, when).count()
+    assert jobs.bronze_job(spark, raw, bronze, when).count() == 2 * n == spark.read.parquet(bronze).count()
+
+
+@pytest.mark.parametrize("loads", ["none before the cutoff", "one", "all but the newest"])
+def test_layers_follow_from_any_cutoff(spark, tmp_path, loads):
+    landed = spark.read.parquet(f"{data_dir('sf0.001')}/txn_landed.parquet")
+    times = sorted(r[0] for r in landed.select("ingest_timestamp").distinct().collect())
+    if loads == "one":
+        landed = landed.where(F.col("ingest_timestamp") == times[0])
+    cutoff = times[-1] if loads.startswith("all") else times[0]
+    bronze, silver, gold = (str(tmp_path / name) for name in ("bronze", "silver", "gold"))
+    landed.write.parquet(bronze)
+    jobs.silver_job(spark, bronze, silver, until=cutoff)
+    jobs.gold_job(spark, jobs.read_silver(spark, silver), gold, 100)
+    volumes.store_volumes(spark, silver, gold, 100)
+    older = {r.nameOrig: r.rank for r in marts.top_accounts(jobs.read_silver(spark, silver), 100).collect()}
+    top = volumes.refresh_top_accounts(spark, bronze, silver, gold, cutoff, 100).collect()
+    expected = refine.silver_rows(landed)
+    ok, msg = same_rows(rows_of(jobs.read_silver(spark, silver), SILVER_COLUMNS), rows_of(expected, SILVER_COLUMNS))
+    assert ok, msg
+    best = marts.top_accounts(expected, 100)
+    ok, msg = same_rows([tuple(r[:4]) for r in top], rows_of(best, best.columns))
+    assert ok, msg
+    assert all(r.previous_rank == older.get(r.nameOrig) for r in top)
+    # The merge is over, so merging again changes no volume; the day marts follow by their own refresh.
+    again = volumes.refresh_top_accounts(spark, bronze, silver, gold, cutoff, 100).collect()
+    assert sorted(tuple(r[:4]) for r in again) == sorted(tuple(r[:4]) for r in top)
+    summary = jobs.merge_and_refresh(spark, bronze, silver, gold, cutoff).drop("refreshed")
+    full = marts.day_type_summary(expected)
+    ok, msg = same_rows(rows_of(summary, full.columns), rows_of(full, full.columns))
+    assert ok, msg
+
+
+def test_volumes_recover_from_a_refresh_that_stopped(spark, tmp_path):
+    bronze = f"{data_dir('sf0.001')}/txn_landed.parquet"
+    silver, gold = str(tmp_path / "silver"), str(tmp_path / "gold")
+    jobs.silver_job(spark, bronze, silver, until=DEFAULT_MERGE_CUTOFF)
+    volumes.store_volumes(spark, silver, gold, 20)
+    # The first run merged into Silver and stopped before it reached the volumes.
+    jobs.log_merge(spark, f"{gold}/payer_volumes_refreshes", "stopped", False)
+    jobs.silver_job(spark, bronze, silver, since=DEFAULT_MERGE_CUTOFF)
+    top = volumes.refresh_top_accounts(spark, bronze, silver, gold, DEFAULT_MERGE_CUTOFF, 20)
+    best = marts.top_accounts(refine.silver_rows(spark.read.parquet(bronze)), 20)
+    ok, msg = same_rows(rows_of(top, best.columns), rows_of(best, best.columns))
+    assert ok, msg
+    assert jobs.unfinished_merges(spark, f"{gold}/payer_volumes_refreshes") == []
+
+
 def test_silver_rerun_leaves_table_unchanged(spark, tmp_path):
     bronze = f"{data_dir('sf0.001')}/txn_landed.parquet"
     silver = str(tmp_path / "silver")
