@@ -14,7 +14,9 @@ Each text is compared with the first one that shares a signature. A passage that
 texts hold would make all further pairs of a signature too many. Texts that still share signatures
 across groups are therefore dealt into the finest segments, one for each n-gram. Similar sets differ
 in at most a fifth of either, so each is indexed by that many of its n-grams and one more, and the
-allocation takes those that are rarest in the corpus.
+allocation takes those that are rarest in the corpus. Near copies of one text that aren't similar to
+each other still share most of these, so the pairs of an n-gram are never written out: its texts meet
+in blocks of bounded size, where a few machine words each tell which pairs can be similar at all.
 
 Candidates pass two cheap tests that no similar pair fails, one on the sizes of their sets and one
 on histograms of their n-grams. They are then verified on the n-grams themselves, and similar texts
@@ -45,6 +47,11 @@ SMALL = 8
 BAND = 1.5
 # N-grams are counted in this many bins to tell common ones from rare ones.
 BINS = 1 << 18
+# Bits of a parity sketch, and texts with one n-gram that meet in one block.
+PARITY_BITS = 1024
+BLOCK_TEXTS = 1024
+# Pairs a task remembers, so that it doesn't report them again for their next n-gram.
+REMEMBERED = 1_000_000
 LOWER = np.arange(256, dtype="u1")
 LOWER[65:91] += 32
 SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
@@ -150,6 +157,16 @@ def may_be_similar(one: bytes, two: bytes) -> bool:
     return 9 * np.abs(one - two).sum() <= one.sum() + two.sum()
 
 
+def parity(grams: np.ndarray) -> bytes:
+    """For each of ``PARITY_BITS`` bins, whether it holds an odd number of n-grams.
+
+    An n-gram that only one of two sets has turns one bit, so the sketches never differ in more bits
+    than the sets do in n-grams.
+    """
+    odd = np.bincount((joined(grams, np.uint64(0), 80) >> np.uint64(33)).astype("i8") % PARITY_BITS, minlength=PARITY_BITS) & 1
+    return np.packbits(odd.astype("u1")).tobytes()
+
+
 def similar(one: np.ndarray, two: np.ndarray) -> bool:
     """Whether two sets have a Jaccard similarity of at least 0.8."""
     if 5 * min(len(one), len(two)) < 4 * max(len(one), len(two)):
@@ -215,19 +232,79 @@ def rarest(grams: np.ndarray, magnitude: np.ndarray) -> np.ndarray:
 
 
 def rare_ngrams(texts: DataFrame) -> DataFrame:
-    """The rarest n-grams of each text: ``key`` and ``gram``."""
+    """The rarest n-grams of each text: ``key`` and ``gram``, with the ``size`` and ``parity`` of its set."""
     magnitude = commonness(texts)
 
     def make():
         def run(batch: pa.RecordBatch) -> pa.RecordBatch:
-            found = [rarest(ngrams(text.as_py()), magnitude) for text in batch.column(1)]
-            owner = np.repeat(np.arange(len(found)), [len(x) for x in found])
+            sets = [ngrams(text.as_py()) for text in batch.column(1)]
+            found = [rarest(x, magnitude) for x in sets]
+            owner = pa.array(np.repeat(np.arange(len(found)), [len(x) for x in found]))
             grams = np.concatenate(found) if found else np.zeros(0, "u8")
-            return pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(owner)), pa.array(grams.astype("i8"))], ["key", "gram"])
+            own = pa.array([len(x) for x in sets], pa.int32()), pa.array([parity(x) for x in sets], pa.binary())
+            columns = [batch.column(0).take(owner), pa.array(grams.astype("i8")), *[x.take(owner) for x in own]]
+            return pa.RecordBatch.from_arrays(columns, ["key", "gram", "size", "parity"])
 
         return run
 
-    return map_slices(texts, make, "key long, gram long")
+    return map_slices(texts, make, "key long, gram long, size int, parity binary")
+
+
+def close_pairs(block: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """The rows of a block that can be similar and are in different groups.
+
+    A block is made of one part of an n-gram's texts, or of two that are compared with each other.
+    """
+    group, size, own = (block.column(c).to_numpy() for c in ("component", "size", "own"))
+    sketch = np.frombuffer(b"".join(block.column("parity").to_pylist()), "u8").reshape(len(group), -1)
+    across, ones, twos = own.min() != own.max(), [], []
+    for i in range(len(group) - 1):
+        rest = np.flatnonzero((group[i + 1 :] != group[i]) & ((own[i + 1 :] != own[i]) == across)) + i + 1
+        differ = np.bitwise_count(sketch[rest] ^ sketch[i]).sum(axis=1, dtype="i8")
+        near = rest[9 * differ <= size[rest].astype("i8") + size[i]]
+        ones.append(np.full(len(near), i))
+        twos.append(near)
+    return np.concatenate(ones), np.concatenate(twos)
+
+
+def candidates(rare: DataFrame) -> DataFrame:
+    """Pairs of texts in different groups that share a rare n-gram and can be similar.
+
+    ``rare`` has the rows of ``rare_ngrams`` with their ``component``. The texts of a common n-gram are
+    dealt into parts by a hash, and each two parts meet in a block of their own.
+    """
+    parts = F.ceil(F.count(F.lit(1)).over(Window.partitionBy("gram")) / BLOCK_TEXTS).cast("int")
+    dealt = rare.withColumn("parts", parts).withColumn("own", F.pmod(F.xxhash64("key"), F.col("parts")).cast("int"))
+    met = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+    place = ["gram", "first", "second"]
+    blocks = met.select("gram", F.least("own", "other").alias("first"), F.greatest("own", "other").alias("second"), "key", "component", "size", "parity", "own")
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen, waiting = set(), None
+
+        def pairs(block: pa.Table) -> pa.RecordBatch:
+            keys = block.column("key").to_numpy()
+            ones, twos = close_pairs(block)
+            found = {(max(a, b), min(a, b)) for a, b in zip(keys[ones].tolist(), keys[twos].tolist())} - seen
+            if len(seen) > REMEMBERED:
+                seen.clear()
+            seen.update(found)
+            return pa.RecordBatch.from_arrays([pa.array([p[i] for p in found], pa.int64()) for i in (0, 1)], ["key", "other"])
+
+        for batch in batches:
+            table = pa.Table.from_batches([batch])
+            table = table if waiting is None else pa.concat_tables([waiting, table]).combine_chunks()
+            columns = [table.column(c).to_numpy() for c in place]
+            starts = np.flatnonzero(np.any([c[1:] != c[:-1] for c in columns], axis=0)) + 1
+            edges = [0, *starts.tolist()]
+            for start, end in zip(edges, edges[1:]):
+                if end - start > 1:
+                    yield pairs(table.slice(start, end - start))
+            waiting = table.slice(edges[-1])  # the next batch may continue this block
+        if waiting is not None and len(waiting) > 1:
+            yield pairs(waiting)
+
+    return blocks.repartition(*place).sortWithinPartitions(*place).mapInArrow(compare, "key long, other long").distinct()
 
 
 def near_in_content(pairs: DataFrame, histograms: DataFrame) -> DataFrame:
@@ -320,10 +397,7 @@ def similar_groups(df: DataFrame, key: str = "doc_id", text: str = "text") -> Da
     apart = checkpoint(across_groups(shared.select("key", "signature"), placed, "signature").select("key").distinct())
     rare = rare_ngrams(texts.join(broadcast_if_small(apart), "key", "left_semi"))
     rare = checkpoint(across_groups(rare, placed, "gram"))
-    one, two = rare.alias("one"), rare.alias("two")
-    met = (F.col("one.gram") == F.col("two.gram")) & (F.col("one.component") < F.col("two.component"))
-    more = one.join(two, met).select(F.greatest("one.key", "two.key").alias("key"), F.least("one.key", "two.key").alias("other")).distinct()
-    more = near_in_size(more, ranges)
+    more = near_in_size(checkpoint(candidates(rare)), ranges)
     more = checkpoint(near_in_content(more, histograms).join(pairs, ["key", "other"], "left_anti"))
     found = checkpoint(verified(more, texts))
     if not found.isEmpty():
