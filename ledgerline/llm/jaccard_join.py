@@ -179,28 +179,30 @@ def indexed(texts: DataFrame) -> DataFrame:
     """A row for each signature of each text, and one for the text itself.
 
     ``size`` is the set's size in the text's own row, and -1 in the others. Only the text's own
-    row has its ``histogram``.
+    row has its ``histogram`` and ``parity``.
     """
 
     def make():
         def run(batch: pa.RecordBatch) -> pa.RecordBatch:
-            owner, sizes, found, histograms = [], [], [], []
+            owner, sizes, found, histograms, parities = [], [], [], [], []
             for i, text in enumerate(batch.column(1)):
                 grams = ngrams(text.as_py())
                 histograms.append(histogram(grams))
+                parities.append(parity(grams))
                 marks = signatures(grams)
                 owner.append(np.full(len(marks) + 1, i))
                 sizes.append(np.append(np.full(len(marks), -1), len(grams)))
                 found.append(np.append(marks, np.uint64(i)))
             owner, sizes, found = (np.concatenate(x) if x else np.zeros(0, "i8") for x in (owner, sizes, found))
             keys = batch.column(0).take(pa.array(owner, pa.int64()))
-            own = pa.array(histograms, pa.binary()).take(pa.array(owner, pa.int64(), mask=sizes < 0))
-            columns = [keys, pa.array(found.astype("i8")), pa.array(sizes.astype("i4")), own]
-            return pa.RecordBatch.from_arrays(columns, ["key", "signature", "size", "histogram"])
+            own = pa.array(owner, pa.int64(), mask=sizes < 0)
+            sketches = [pa.array(x, pa.binary()).take(own) for x in (histograms, parities)]
+            columns = [keys, pa.array(found.astype("i8")), pa.array(sizes.astype("i4")), *sketches]
+            return pa.RecordBatch.from_arrays(columns, ["key", "signature", "size", "histogram", "parity"])
 
         return run
 
-    rows = map_slices(texts, make, "key long, signature long, size int, histogram binary")
+    rows = map_slices(texts, make, "key long, signature long, size int, histogram binary, parity binary")
     return rows.withColumn("signature", F.when(F.col("size") >= 0, F.xxhash64("key")).otherwise(F.col("signature")))
 
 
@@ -232,49 +234,50 @@ def rarest(grams: np.ndarray, magnitude: np.ndarray) -> np.ndarray:
 
 
 def rare_ngrams(texts: DataFrame) -> DataFrame:
-    """The rarest n-grams of each text: ``key`` and ``gram``, with the ``size`` and ``parity`` of its set."""
+    """The rarest n-grams of each text: ``key`` and ``gram``."""
     magnitude = commonness(texts)
 
     def make():
         def run(batch: pa.RecordBatch) -> pa.RecordBatch:
-            sets = [ngrams(text.as_py()) for text in batch.column(1)]
-            found = [rarest(x, magnitude) for x in sets]
-            owner = pa.array(np.repeat(np.arange(len(found)), [len(x) for x in found]))
+            found = [rarest(ngrams(text.as_py()), magnitude) for text in batch.column(1)]
+            owner = np.repeat(np.arange(len(found)), [len(x) for x in found])
             grams = np.concatenate(found) if found else np.zeros(0, "u8")
-            own = pa.array([len(x) for x in sets], pa.int32()), pa.array([parity(x) for x in sets], pa.binary())
-            columns = [batch.column(0).take(owner), pa.array(grams.astype("i8")), *[x.take(owner) for x in own]]
-            return pa.RecordBatch.from_arrays(columns, ["key", "gram", "size", "parity"])
+            return pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(owner)), pa.array(grams.astype("i8"))], ["key", "gram"])
 
         return run
 
-    return map_slices(texts, make, "key long, gram long, size int, parity binary")
+    return map_slices(texts, make, "key long, gram long")
 
 
 def close_pairs(block: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     """The rows of a block that can be similar and are in different groups.
 
-    A block is made of one part of an n-gram's texts, or of two that are compared with each other.
+    A block is made of one part of an n-gram's texts, or of two that are compared with each other. Keys
+    with several texts have no sketch, so all their pairs stay.
     """
     group, size, own = (block.column(c).to_numpy() for c in ("component", "size", "own"))
-    sketch = np.frombuffer(b"".join(block.column("parity").to_pylist()), "u8").reshape(len(group), -1)
+    sketches = block.column("parity").to_pylist()
+    vague = np.array([x is None for x in sketches])
+    sketch = np.frombuffer(b"".join(x or bytes(PARITY_BITS // 8) for x in sketches), "u8").reshape(len(group), -1)
     across, ones, twos = own.min() != own.max(), [], []
     for i in range(len(group) - 1):
         rest = np.flatnonzero((group[i + 1 :] != group[i]) & ((own[i + 1 :] != own[i]) == across)) + i + 1
         differ = np.bitwise_count(sketch[rest] ^ sketch[i]).sum(axis=1, dtype="i8")
-        near = rest[9 * differ <= size[rest].astype("i8") + size[i]]
+        near = rest[(9 * differ <= size[rest].astype("i8") + size[i]) | vague[rest] | vague[i]]
         ones.append(np.full(len(near), i))
         twos.append(near)
     return np.concatenate(ones), np.concatenate(twos)
 
 
-def candidates(rare: DataFrame) -> DataFrame:
+def candidates(rare: DataFrame, sketches: DataFrame) -> DataFrame:
     """Pairs of texts in different groups that share a rare n-gram and can be similar.
 
-    ``rare`` has the rows of ``rare_ngrams`` with their ``component``. The texts of a common n-gram are
-    dealt into parts by a hash, and each two parts meet in a block of their own.
+    ``rare`` has ``key`` and ``gram`` with the ``component`` and the number of ``rows`` of the n-gram, and
+    ``sketches`` the ``size`` and ``parity`` of each text's set. The texts of a common n-gram are dealt into
+    parts by a hash, and each two parts meet in a block of their own.
     """
-    parts = F.ceil(F.count(F.lit(1)).over(Window.partitionBy("gram")) / BLOCK_TEXTS).cast("int")
-    dealt = rare.withColumn("parts", parts).withColumn("own", F.pmod(F.xxhash64("key"), F.col("parts")).cast("int"))
+    parts = F.ceil(F.col("rows") / BLOCK_TEXTS).cast("int")
+    dealt = rare.join(sketches, "key").withColumn("parts", parts).withColumn("own", F.pmod(F.xxhash64("key"), F.col("parts")).cast("int"))
     met = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
     place = ["gram", "first", "second"]
     blocks = met.select("gram", F.least("own", "other").alias("first"), F.greatest("own", "other").alias("second"), "key", "component", "size", "parity", "own")
@@ -355,10 +358,11 @@ def near_in_size(pairs: DataFrame, ranges: DataFrame) -> DataFrame:
 
 
 def across_groups(rows: DataFrame, groups: DataFrame, by: str) -> DataFrame:
-    """The rows whose value of ``by`` occurs in several groups, with their ``component``."""
+    """The rows whose value of ``by`` occurs in several groups, with their ``component`` and the number of
+    ``rows`` with that value."""
     placed = rows.join(groups, "key", "left").withColumn("component", F.coalesce("component", "key"))
     sharing = Window.partitionBy(by)
-    both = placed.select("*", F.min("component").over(sharing).alias("a"), F.max("component").over(sharing).alias("b"))
+    both = placed.select("*", F.min("component").over(sharing).alias("a"), F.max("component").over(sharing).alias("b"), F.count(F.lit(1)).over(sharing).alias("rows"))
     return both.where("a < b").drop("a", "b")
 
 
@@ -382,11 +386,12 @@ def similar_groups(df: DataFrame, key: str = "doc_id", text: str = "text") -> Da
         .drop("last"),
         "signatures",
     )
-    sizes, shared = marked.where("size >= 0").select("key", "size"), marked.where("size < 0").drop("histogram")
+    sizes, shared = marked.where("size >= 0").select("key", "size"), marked.where("size < 0").drop("histogram", "parity")
     ranges = sizes.groupBy("key").agg(F.min("size").alias("least"), F.max("size").alias("most"))
     # A key with several texts has no histogram, so that its pairs are always verified.
     versions = F.count(F.lit(1))
     histograms = marked.where("size >= 0").groupBy("key").agg(F.when(versions == 1, F.max("histogram")).alias("histogram"))
+    sketches = marked.where("size >= 0").groupBy("key").agg(F.max("size").alias("size"), F.when(versions == 1, F.max("parity")).alias("parity"))
     pairs = near_in_size(shared.where("key <> other").select("key", "other").distinct(), ranges)
     pairs = checkpoint(near_in_content(pairs, histograms))
     links = checkpoint(verified(pairs, texts))
@@ -397,7 +402,7 @@ def similar_groups(df: DataFrame, key: str = "doc_id", text: str = "text") -> Da
     apart = checkpoint(across_groups(shared.select("key", "signature"), placed, "signature").select("key").distinct())
     rare = rare_ngrams(texts.join(broadcast_if_small(apart), "key", "left_semi"))
     rare = checkpoint(across_groups(rare, placed, "gram"))
-    more = near_in_size(checkpoint(candidates(rare)), ranges)
+    more = near_in_size(checkpoint(candidates(rare, sketches)), ranges)
     more = checkpoint(near_in_content(more, histograms).join(pairs, ["key", "other"], "left_anti"))
     found = checkpoint(verified(more, texts))
     if not found.isEmpty():
