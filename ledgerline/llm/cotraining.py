@@ -21,6 +21,8 @@ from ledgerline.session import checkpoint
 
 # Runs of letters, and single other characters, are the words of a text.
 WORDS = r"\p{L}+|[^\p{L}\s]"
+# Counts as a word of every text, so that the vocabulary is never empty.
+TEXT_END = "\x03"
 
 
 @dataclass(frozen=True)
@@ -28,7 +30,8 @@ class Settings:
     """Bounds and thresholds of the training.
 
     Training uses samples of about ``max_labelled`` and ``max_unlabelled`` documents, drawn by a
-    hash of the key from all of them; a word counts if ``min_documents`` of the sample have it.
+    hash of the key from all of them; a word counts if ``min_documents`` of the sample have it, or one
+    in a hundred if the sample is small.
     A view is sure at a probability of ``sure``. Documents below ``accept_from`` are rejected.
     """
 
@@ -58,7 +61,7 @@ def described(df: DataFrame, text: str) -> DataFrame:
     lines = F.length(body) - F.length(F.translate(body, "\n", "")) + 1
     marks = F.length(F.regexp_replace(body, r"[\p{L}\p{N}\s.,]+", ""))
     return df.withColumns({
-        "_text": body,
+        "_text": F.concat(body, F.lit(TEXT_END)),
         "_source": F.coalesce(F.col("source").cast("string"), F.lit("none")) if "source" in df.columns else F.lit("none"),
         "_lang": F.coalesce(F.col("lang").cast("string"), F.lit("none")) if "lang" in df.columns else F.lit("none"),
         "_length": F.log1p(length.cast("double")),
@@ -67,10 +70,11 @@ def described(df: DataFrame, text: str) -> DataFrame:
     })
 
 
-def feature_stages(settings: Settings) -> list:
+def feature_stages(settings: Settings, examples: int) -> list:
+    least = min(settings.min_documents, examples // 100 + 1)
     return [
         RegexTokenizer(inputCol="_text", outputCol="_words", pattern=WORDS, gaps=False),
-        CountVectorizer(inputCol="_words", outputCol="_content", vocabSize=settings.vocabulary, minDF=settings.min_documents, binary=True),
+        CountVectorizer(inputCol="_words", outputCol="_content", vocabSize=settings.vocabulary, minDF=least, binary=True),
         FeatureHasher(inputCols=["_source", "_lang"], outputCol="_names", numFeatures=512),
         VectorAssembler(inputCols=["_names", "_length", "_line", "_marks"], outputCol="_page"),
     ]
@@ -108,10 +112,12 @@ def train(df: DataFrame, labels: DataFrame, key: str, text: str, settings: Setti
     if not {0.0, 1.0} <= classes:
         return None
 
-    features = Pipeline(stages=feature_stages(settings)).fit(rows)
+    features = Pipeline(stages=feature_stages(settings, rows.count())).fit(rows)
     ready = checkpoint(features.transform(rows).select(key, "_good", "_content", "_page"))
     held_out = drawn(key, 0.25, 3)
     lessons = ready.where(F.col("_good").isNotNull() & ~held_out)
+    if lessons.select("_good").distinct().count() < 2:  # too few labels to hold any back
+        lessons = ready.where(F.col("_good").isNotNull())
     taught = {"_content": lessons, "_page": lessons}
     unlabelled = ready.where(F.col("_good").isNull())
     for _ in range(settings.rounds):
@@ -130,9 +136,9 @@ def train(df: DataFrame, labels: DataFrame, key: str, text: str, settings: Setti
 
 
 def opinions(ready: DataFrame, words, page) -> DataFrame:
-    """Add what both views say, as log odds, for the calibration."""
+    """Add what both views say, as log odds, for the calibration; full certainty stays finite."""
     both = page.transform(words.transform(ready))
-    odds = [F.element_at(vector_to_array(f"{c}_raw"), 2).alias(c + "_odds") for c in ("_content", "_page")]
+    odds = [F.greatest(F.lit(-50.0), F.least(F.lit(50.0), F.element_at(vector_to_array(f"{c}_raw"), 2))).alias(c + "_odds") for c in ("_content", "_page")]
     wide = both.select("*", *odds)
     return VectorAssembler(inputCols=["_content_odds", "_page_odds"], outputCol="_views").transform(wide)
 
