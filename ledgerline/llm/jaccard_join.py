@@ -50,8 +50,6 @@ BINS = 1 << 18
 # Bits of a parity sketch, and texts with one n-gram that meet in one block.
 PARITY_BITS = 1024
 BLOCK_TEXTS = 1024
-# Pairs a task remembers, so that it doesn't report them again for their next n-gram.
-REMEMBERED = 1_000_000
 LOWER = np.arange(256, dtype="u1")
 LOWER[65:91] += 32
 SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
@@ -249,24 +247,30 @@ def rare_ngrams(texts: DataFrame) -> DataFrame:
     return map_slices(texts, make, "key long, gram long")
 
 
-def close_pairs(block: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    """The rows of a block that can be similar and are in different groups.
+def close_pairs(table: pa.Table, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The pairs of rows within each block that can be similar and are in different groups.
 
-    A block is made of one part of an n-gram's texts, or of two that are compared with each other. Keys
-    with several texts have no sketch, so all their pairs stay.
+    ``starts`` marks the first row of each block. A block holds one part of an n-gram's texts, or two
+    that are compared with each other. All blocks are gone through together: each row meets the next
+    one, then the one after that, and so on. Keys with several texts have no sketch, so all their
+    pairs stay.
     """
-    group, size, own = (block.column(c).to_numpy() for c in ("component", "size", "own"))
-    sketches = block.column("parity").to_pylist()
+    block = np.cumsum(starts)
+    group, size, own, first, second = (table.column(c).to_numpy() for c in ("component", "size", "own", "first", "second"))
+    sketches = table.column("parity").to_pylist()
     vague = np.array([x is None for x in sketches])
     sketch = np.frombuffer(b"".join(x or bytes(PARITY_BITS // 8) for x in sketches), "u8").reshape(len(group), -1)
-    across, ones, twos = own.min() != own.max(), [], []
-    for i in range(len(group) - 1):
-        rest = np.flatnonzero((group[i + 1 :] != group[i]) & ((own[i + 1 :] != own[i]) == across)) + i + 1
-        differ = np.bitwise_count(sketch[rest] ^ sketch[i]).sum(axis=1, dtype="i8")
-        near = rest[(9 * differ <= size[rest].astype("i8") + size[i]) | vague[rest] | vague[i]]
-        ones.append(np.full(len(near), i))
-        twos.append(near)
-    return np.concatenate(ones), np.concatenate(twos)
+    ones, twos, step = [], [], 1
+    while len(one := np.flatnonzero(block[step:] == block[:-step])):
+        two = one + step
+        wanted = (group[one] != group[two]) & ((own[one] != own[two]) == (first[one] != second[one]))
+        one, two = one[wanted], two[wanted]
+        differ = np.bitwise_count(sketch[one] ^ sketch[two]).sum(axis=1, dtype="i8")
+        near = (9 * differ <= size[one].astype("i8") + size[two]) | vague[one] | vague[two]
+        ones.append(one[near])
+        twos.append(two[near])
+        step += 1
+    return tuple(np.concatenate(x) if x else np.zeros(0, "i8") for x in (ones, twos))
 
 
 def candidates(rare: DataFrame, sketches: DataFrame) -> DataFrame:
@@ -282,30 +286,25 @@ def candidates(rare: DataFrame, sketches: DataFrame) -> DataFrame:
     place = ["gram", "first", "second"]
     blocks = met.select("gram", F.least("own", "other").alias("first"), F.greatest("own", "other").alias("second"), "key", "component", "size", "parity", "own")
 
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen, waiting = set(), None
-
-        def pairs(block: pa.Table) -> pa.RecordBatch:
-            keys = block.column("key").to_numpy()
-            ones, twos = close_pairs(block)
-            found = {(max(a, b), min(a, b)) for a, b in zip(keys[ones].tolist(), keys[twos].tolist())} - seen
-            if len(seen) > REMEMBERED:
-                seen.clear()
-            seen.update(found)
-            return pa.RecordBatch.from_arrays([pa.array([p[i] for p in found], pa.int64()) for i in (0, 1)], ["key", "other"])
+    def pairs(table: pa.Table, starts: np.ndarray) -> pa.RecordBatch:
+        keys = table.column("key").to_numpy()
+        one, two = (keys[rows] for rows in close_pairs(table, starts))
+        found = np.unique(np.stack([np.maximum(one, two), np.minimum(one, two)]), axis=1)
+        return pa.RecordBatch.from_arrays([pa.array(found[0]), pa.array(found[1])], ["key", "other"])
 
-        for batch in batches:
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting = None
+        for batch in filter(len, batches):
             table = pa.Table.from_batches([batch])
             table = table if waiting is None else pa.concat_tables([waiting, table]).combine_chunks()
             columns = [table.column(c).to_numpy() for c in place]
-            starts = np.flatnonzero(np.any([c[1:] != c[:-1] for c in columns], axis=0)) + 1
-            edges = [0, *starts.tolist()]
-            for start, end in zip(edges, edges[1:]):
-                if end - start > 1:
-                    yield pairs(table.slice(start, end - start))
-            waiting = table.slice(edges[-1])  # the next batch may continue this block
-        if waiting is not None and len(waiting) > 1:
-            yield pairs(waiting)
+            starts = np.append(True, np.any([c[1:] != c[:-1] for c in columns], axis=0))
+            last = int(np.flatnonzero(starts)[-1])  # the next batch may continue this block
+            if last:
+                yield pairs(table.slice(0, last), starts[:last])
+            waiting = table.slice(last)
+        if waiting is not None:
+            yield pairs(waiting, np.arange(len(waiting)) == 0)
 
     return blocks.repartition(*place).sortWithinPartitions(*place).mapInArrow(compare, "key long, other long").distinct()
 

@@ -21,7 +21,8 @@ def ngrams(text):
     return {tuple(found[i : i + 5]) for i in range(max(1, len(found) - 4))} if found else set()
 
 
-def test_similar_groups(spark):
+def test_similar_groups(spark, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "BLOCK_TEXTS", 4)  # so that the texts of an n-gram meet in several blocks
     rng = random.Random(3)
     vocabulary, rows = words(rng, 400), []
     for size in [1, 2, 4, 5, 7, 8, 9, 10, 12, 14, 15, 20, 30, 60, 200] * 2:
