@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 WORDS = 3
 WORD_CHARS = 16
 SLOTS = 32
-# A smallest k-mer carries its position in the low bits, beside 40 bits of its hash.
-POSITION_BITS = 24
+# A smallest k-mer carries its position in the low bits, beside 34 bits of its hash. The longest text
+# that a column can hold has fewer words than positions.
+POSITION_BITS = 30
 # Neighbouring documents are found within ranges of keys of about this many documents.
 RANGE_ROWS = 500
 MAX_RANGES = 16_000
