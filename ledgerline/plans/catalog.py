@@ -65,6 +65,11 @@ def silver(spark: SparkSession, root: str) -> DataFrame:
     return refine.silver_rows(landed(spark, root))
 
 
+def stored_silver(spark: SparkSession, root: str, *columns: str) -> DataFrame:
+    """The named columns of Silver's rows, computed once for a query that reads them several times."""
+    return checkpoint(silver(spark, root).select(*columns))
+
+
 # Silver preparation
 
 
@@ -285,7 +290,7 @@ def bronze_quality_checks(spark: SparkSession, root: str) -> DataFrame:
 
 def gold_quality_checks(spark: SparkSession, root: str) -> DataFrame:
     """Checks on the Gold marts against Silver."""
-    rows = checkpoint(silver(spark, root))
+    rows = stored_silver(spark, root, "step", "type", "amount", "nameOrig", "isFraud")
     return quality.gold_quality_checks(
         marts.day_type_summary(rows), marts.top_accounts(rows, 100), rows, 100
     )
@@ -339,12 +344,12 @@ def one_hot_type(spark: SparkSession, root: str) -> DataFrame:
 
 def rolling_account_count(spark: SparkSession, root: str) -> DataFrame:
     """Payer transactions in the 24 hours up to each Silver row."""
-    return features.rolling_account_count(silver(spark, root), 24)
+    return features.rolling_account_count(stored_silver(spark, root, "transaction_id", "nameOrig", "step"), 24)
 
 
 def gold_features(spark: SparkSession, root: str) -> DataFrame:
     """The previous day's Gold figures of the same type for each Silver row."""
-    return features.gold_features(checkpoint(silver(spark, root)))
+    return features.gold_features(stored_silver(spark, root, "transaction_id", "step", "type", "amount", "isFraud"))
 
 
 def time_split(spark: SparkSession, root: str) -> DataFrame:
@@ -462,7 +467,8 @@ def silver_history_job(spark: SparkSession, root: str) -> DataFrame:
 def gold_job(spark: SparkSession, root: str) -> DataFrame:
     """Publish the Gold marts from Silver; returns the day-and-type rows."""
     work = work_path(spark, "gold")
-    return jobs.gold_job(spark, checkpoint(silver(spark, root)), f"{work}/gold", 100)
+    rows = stored_silver(spark, root, "step", "type", "amount", "nameOrig", "isFraud")
+    return jobs.gold_job(spark, rows, f"{work}/gold", 100)
 
 
 def zorder_cluster(spark: SparkSession, root: str) -> DataFrame:
@@ -501,7 +507,7 @@ def top_accounts_refresh(spark: SparkSession, root: str) -> DataFrame:
 
 def rolling_distinct_receivers(spark: SparkSession, root: str) -> DataFrame:
     """Different receivers each payer paid in the 24 hours up to each Silver row."""
-    rows = checkpoint(silver(spark, root).select("transaction_id", "nameOrig", "nameDest", "step"))
+    rows = stored_silver(spark, root, "transaction_id", "nameOrig", "nameDest", "step")
     return behaviour.rolling_distinct_receivers(rows, 24)
 
 
@@ -574,8 +580,8 @@ def channel_daily_mix(spark: SparkSession, root: str) -> DataFrame:
 
 def transfer_cashout_trace(spark: SparkSession, root: str) -> DataFrame:
     """What each transfer's receiver cashes out within 24 hours."""
-    columns = ["transaction_id", "type", "step", "amount", "nameOrig", "nameDest"]
-    return tracing.transfer_cashout_trace(checkpoint(silver(spark, root).select(columns)))
+    rows = stored_silver(spark, root, "transaction_id", "type", "step", "amount", "nameOrig", "nameDest")
+    return tracing.transfer_cashout_trace(rows)
 
 
 def fraud_account_groups(spark: SparkSession, root: str) -> DataFrame:
