@@ -71,3 +71,19 @@ def test_rolling_count_salted_path_matches_broadcast_path(spark, monkeypatch):
     monkeypatch.setattr(features, "MAX_ROLLED_BROADCAST", 0)
     salted = {r.transaction_id: r.rolling_count for r in features.rolling_account_count(silver).collect()}
     assert small == salted and len(small) == 3000
+
+
+def test_rows_without_a_key_are_spread(spark):
+    fact = spark.range(2000).selectExpr("id", "cast(if(id < 1900, null, id) as string) as account")
+    other = spark.range(1900, 2000).selectExpr("cast(id as string) as account", "id * 2 as twice")
+    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        joined = joins.salted_join(fact, other, ["account"], "left", other.select("account").limit(0))
+        rows = joined.withColumn("task", F.spark_partition_id()).collect()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert len(rows) == 2000 and all((r.twice is None) == (r.account is None) for r in rows)
+    assert len({r.task for r in rows if r.account is None}) > 1
