@@ -17,6 +17,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerline.llm.batches import staged
 from ledgerline.session import checkpoint
 
 # Runs of letters, and single other characters, are the words of a text.
@@ -29,14 +30,13 @@ TEXT_END = "\x03"
 class Settings:
     """Bounds and thresholds of the training.
 
-    Training uses samples of about ``max_labelled`` and ``max_unlabelled`` documents, drawn by a
-    hash of the key from all of them; a word counts if ``min_documents`` of the sample have it, or one
-    in a hundred if the sample is small.
+    Training uses a sample of about ``max_labelled`` labelled documents, drawn by a hash of the key,
+    and every document without a label. A word counts if ``min_documents`` of all documents have it, or
+    one in a hundred if there are few.
     A view is sure at a probability of ``sure``. Documents below ``accept_from`` are rejected.
     """
 
     max_labelled: int = 16_000
-    max_unlabelled: int = 8_000
     vocabulary: int = 30_000
     min_documents: int = 10
     rounds: int = 2
@@ -101,23 +101,19 @@ def train(df: DataFrame, labels: DataFrame, key: str, text: str, settings: Setti
     """Train on ``labels`` (``key`` and boolean ``good``); None if one kind has no examples."""
     known = labels.where(F.col("good").isNotNull() & F.col(key).isNotNull()).groupBy(key).agg(F.min("good").alias("good"))
     share = min(1.0, settings.max_labelled / max(1, known.count()))
-    # At most about `max_labelled` short rows, so they can go to every task.
-    sample = F.broadcast(known.where(drawn(key, share, 1)))
-    share = min(1.0, settings.max_unlabelled / max(1, df.count()))
-    own = df.select(key, text, *[c for c in ("source", "lang") if c in df.columns and c not in (key, text)])
-    labelled = own.join(sample, key).withColumn("_good", F.col("good").cast("double")).drop("good")
-    other = own.where(drawn(key, share, 2)).join(known, key, "left_anti").withColumn("_good", F.lit(None).cast("double"))
-    rows = checkpoint(described(labelled.unionByName(other), text))
-    classes = {r["_good"] for r in rows.select("_good").distinct().collect()}
-    if not {0.0, 1.0} <= classes:
+    own = described(df.select(key, text, *[c for c in ("source", "lang") if c in df.columns and c not in (key, text)]), text)
+    features = Pipeline(stages=feature_stages(settings, df.count())).fit(own)
+    labelled = F.col("good").cast("double").alias("_good")
+    # Only the features are stored, a fraction of the texts' size.
+    ready = staged(features.transform(own).select(key, "_content", "_page").join(known, key, "left").select(key, labelled, "_content", "_page"), "features")
+    sample = checkpoint(ready.where(F.col("_good").isNotNull() & drawn(key, share, 1)))
+    if sample.select("_good").distinct().count() < 2:
         return None
 
-    features = Pipeline(stages=feature_stages(settings, rows.count())).fit(rows)
-    ready = checkpoint(features.transform(rows).select(key, "_good", "_content", "_page"))
     held_out = drawn(key, 0.25, 3)
-    lessons = ready.where(F.col("_good").isNotNull() & ~held_out)
+    lessons = sample.where(~held_out)
     if lessons.select("_good").distinct().count() < 2:  # too few labels to hold any back
-        lessons = ready.where(F.col("_good").isNotNull())
+        lessons = sample
     taught = {"_content": lessons, "_page": lessons}
     unlabelled = ready.where(F.col("_good").isNull())
     for _ in range(settings.rounds):
@@ -128,7 +124,7 @@ def train(df: DataFrame, labels: DataFrame, key: str, text: str, settings: Setti
             learnt = sure.withColumn("_good", F.round(p)).select(*ready.columns)
             taught[pupil] = lessons.unionByName(learnt)
     words, page = (view(column).fit(examples) for column, examples in taught.items())
-    judged = opinions(ready.where(F.col("_good").isNotNull() & held_out), words, page)
+    judged = opinions(sample.where(held_out), words, page)
     if judged.select("_good").distinct().count() < 2:
         judged = opinions(lessons, words, page)
     combined = LogisticRegression(featuresCol="_views", labelCol="_good", probabilityCol="_score", maxIter=50, regParam=0.001)
