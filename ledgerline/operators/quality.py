@@ -40,6 +40,22 @@ def _count_where(df: DataFrame, column: str, condition: Column) -> Column:
     return F.count_if(condition) if column in df.columns else F.lit(None).cast("bigint")
 
 
+def broken_rules(accepted: list[str] | None = None) -> Column:
+    """The names of the row rules of ``raw_quality_checks`` that a row breaks, in ascending order.
+
+    A NaN amount counts as missing, and a missing type isn't an accepted one either.
+    """
+    broken = {
+        "accepted_types": F.col("type").isNull() | ~F.col("type").isin(accepted or ACCEPTED_TYPES),
+        "amount_non_negative": F.col("amount") < 0,
+        "not_null_amount": F.col("amount").isNull() | F.isnan("amount"),
+        "not_null_nameDest": F.col("nameDest").isNull(),
+        "not_null_nameOrig": F.col("nameOrig").isNull(),
+        "not_null_type": F.col("type").isNull(),
+    }
+    return F.array_compact(F.array(*[F.when(rule, F.lit(name)) for name, rule in broken.items()]))
+
+
 def raw_quality_checks(
     raw: DataFrame,
     target_ratio: float = DEFAULT_FRAUD_RATIO,
@@ -247,3 +263,16 @@ x AS (SELECT
 
 # DuckDB: Gold checks against Silver.
 GOLD_QUALITY_CHECKS_SQL = _gold_checks_sql()
+
+# DuckDB: landed rows that break a row rule, with the names of the rules.
+BRONZE_QUARANTINE_SQL = """
+SELECT * FROM (
+  SELECT *, list_filter([
+    CASE WHEN type IS NULL OR type NOT IN ('CASH_IN', 'CASH_OUT', 'DEBIT', 'PAYMENT', 'TRANSFER') THEN 'accepted_types' END,
+    CASE WHEN amount < 0 THEN 'amount_non_negative' END,
+    CASE WHEN amount IS NULL OR isnan(amount) THEN 'not_null_amount' END,
+    CASE WHEN nameDest IS NULL THEN 'not_null_nameDest' END,
+    CASE WHEN nameOrig IS NULL THEN 'not_null_nameOrig' END,
+    CASE WHEN type IS NULL THEN 'not_null_type' END], lambda rule: rule IS NOT NULL) AS reasons
+  FROM txn_landed) WHERE len(reasons) > 0
+"""

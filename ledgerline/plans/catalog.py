@@ -23,9 +23,11 @@ from ledgerline.operators import (
     marts,
     merge,
     model,
+    networks,
     quality,
     refine,
     risk,
+    statements,
     tracing,
 )
 from ledgerline.plans import jobs, volumes
@@ -502,6 +504,31 @@ def top_accounts_refresh(spark: SparkSession, root: str) -> DataFrame:
     return volumes.refresh_top_accounts(spark, bronze, f"{work}/silver", f"{work}/gold", newest, 100)
 
 
+def bronze_quarantine_job(spark: SparkSession, root: str) -> DataFrame:
+    """Split the landed rows by the row rules into accepted and quarantined ones; returns the latter."""
+    work = work_path(spark, "quarantine")
+    return jobs.bronze_quarantine_job(spark, table_path(root, "txn_landed"), f"{work}/accepted", f"{work}/quarantine")
+
+
+# Statements and restatements
+
+
+def account_statement(spark: SparkSession, root: str) -> DataFrame:
+    """What each account paid and received per day and to date, over Silver."""
+    return statements.account_statement(silver(spark, root))
+
+
+def amount_corrections(spark: SparkSession, root: str) -> DataFrame:
+    """Silver rows delivered again later with another amount."""
+    rows = stored_silver(spark, root, "transaction_id", "amount", "ingest_timestamp", *statements.SAME_PAYMENT)
+    return statements.amount_corrections(rows)
+
+
+def gold_restatements(spark: SparkSession, root: str) -> DataFrame:
+    """Each day's Gold figures when first published and now."""
+    return statements.gold_restatements(landed(spark, root))
+
+
 # Behaviour
 
 
@@ -587,3 +614,13 @@ def transfer_cashout_trace(spark: SparkSession, root: str) -> DataFrame:
 def fraud_account_groups(spark: SparkSession, root: str) -> DataFrame:
     """Accounts grouped by the fraudulent transactions that link them."""
     return tracing.fraud_account_groups(silver(spark, root))
+
+
+def round_trip_payments(spark: SparkSession, root: str) -> DataFrame:
+    """Transactions whose money can be back with the payer within 72 hours."""
+    return networks.round_trip_payments(stored_silver(spark, root, "transaction_id", "nameOrig", "nameDest", "step", "amount"))
+
+
+def fraud_closeness(spark: SparkSession, root: str) -> DataFrame:
+    """How closely payments connect each account to accounts with known fraud."""
+    return networks.fraud_closeness(silver(spark, root))

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerline.operators import augment, audit, history, marts, merge, model, refine
+from ledgerline.operators import augment, audit, history, marts, merge, model, quality, refine
 from ledgerline.operators.marts import with_day_bucket
 from ledgerline.schema import (
     DEFAULT_BATCH_SIZE,
@@ -242,6 +242,16 @@ def bronze_job(
     return loaded()
 
 
+def bronze_quarantine_job(spark: SparkSession, bronze_path: str, accepted_path: str, quarantine_path: str) -> DataFrame:
+    """Write the Bronze rows that break no row rule to one table and the others, with their
+    ``reasons``, to another; returns the quarantined rows. Repeated rows stay repeated."""
+    landed = spark.read.option("mergeSchema", "true").parquet(bronze_path)
+    judged = landed.withColumn("reasons", quality.broken_rules())
+    sinks.replace(judged.where(F.size("reasons") == 0).drop("reasons"), accepted_path)
+    sinks.replace(judged.where(F.size("reasons") > 0), quarantine_path)
+    return spark.read.parquet(quarantine_path)
+
+
 # Silver
 
 
