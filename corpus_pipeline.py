@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.llm import cotraining, digest_index, jaccard_join, pattern_packing, queries, repeated_passages
-from ledgerline.llm.batches import staged
+from ledgerline.session import staged
 
 
 def good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

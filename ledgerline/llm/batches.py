@@ -8,8 +8,6 @@ from collections.abc import Callable, Iterator
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerline.session import work_path
-
 # Rows handed to an operator at once: long texts stay a few MB in a Python worker.
 ROWS_PER_SLICE = 256
 
@@ -40,10 +38,3 @@ def read_model_text(spark: SparkSession, path: str) -> str:
         with open(path, encoding="utf-8") as file:
             return file.read()
     return spark.read.text(path, wholetext=True).first()[0]
-
-
-def staged(df: DataFrame, label: str) -> DataFrame:
-    """``df`` written as a table in the shared work folder, and read from there."""
-    path = work_path(df.sparkSession, label)
-    df.write.option("compression", "zstd").parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -17,8 +17,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.llm.batches import staged
-from ledgerline.session import checkpoint
+from ledgerline.session import checkpoint, staged
 
 # Runs of letters, and single other characters, are the words of a text.
 WORDS = r"\p{L}+|[^\p{L}\s]"

@@ -18,8 +18,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerline.llm.batches import map_slices, staged
-from ledgerline.session import checkpoint
+from ledgerline.llm.batches import map_slices
+from ledgerline.session import checkpoint, staged
 
 BLOCK_ROWS = 4096
 # Anchors that are taken to a block together, and zone maps that are looked through together.

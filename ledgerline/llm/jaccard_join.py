@@ -34,10 +34,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerline.llm.batches import map_slices, staged
+from ledgerline.llm.batches import map_slices
 from ledgerline.llm.repeated_passages import BYTE_NAMES, joined
 from ledgerline.operators.links import components
-from ledgerline.session import broadcast_if_small, checkpoint
+from ledgerline.session import broadcast_if_small, checkpoint, staged
 
 # Words in an n-gram.
 WORDS = 5

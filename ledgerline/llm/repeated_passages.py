@@ -24,7 +24,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.llm.batches import map_slices, staged
+from ledgerline.llm.batches import map_slices
+from ledgerline.session import staged
 
 GRAM = 32
 NAME = 128

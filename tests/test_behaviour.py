@@ -48,6 +48,20 @@ def test_features_use_only_what_was_known_at_the_time(spark):
     assert any(row[2] for row in want.values())
 
 
+def test_versions_are_read_once(spark):
+    found = history.transaction_history(spark.createDataFrame(landed_rows(random.Random(3), 50), LANDED))
+    stored = spark.createDataFrame(found.collect(), found.schema)
+    read = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    behaviour.point_in_time_features(stored.mapInArrow(count, stored.schema)).collect()
+    assert read.value == stored.count()
+
+
 def test_drift_is_near_the_exact_distance(spark):
     rng = random.Random(2)
     loads = {day: [(t, round(rng.gauss(100 + 5 * day, 30), rng.choice([0, 2]))) for t in "AAAB" for _ in range(rng.randint(1, 1500))] for day in range(4)}
