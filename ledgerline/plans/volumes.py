@@ -17,7 +17,7 @@ from ledgerline.operators import marts, refine
 from ledgerline.operators.marts import with_day_bucket
 from ledgerline.plans.jobs import finish_merge, in_days, log_merge, read_silver, unfinished_merges, upsert_table
 from ledgerline.schema import DEFAULT_TOP_N, KEY_COLUMN, SILVER_SCHEMA
-from ledgerline.session import broadcast_if_small, checkpoint, work_path
+from ledgerline.session import broadcast_if_small, checkpoint, staged, work_path
 from ledgerline.sources import sinks
 from ledgerline.sources.readers import read_stored
 
@@ -76,7 +76,7 @@ def refresh_top_accounts(
     stopped = unfinished_merges(spark, refreshes)
 
     landed = spark.read.option("mergeSchema", "true").parquet(bronze_path).where(F.col("ingest_timestamp") >= F.lit(cutoff))
-    incoming = checkpoint(with_day_bucket(refine.silver_rows(landed)))
+    incoming = staged(with_day_bucket(refine.silver_rows(landed)), "incoming")
     days = [r[0] for r in incoming.select("day_bucket").distinct().collect()]
     finish_merge(spark, f"{silver_path.rstrip('/')}_merges", silver_path, "day_bucket")
     current = read_stored(spark, silver_path, SILVER_SCHEMA).where(in_days(days))
@@ -93,7 +93,7 @@ def refresh_top_accounts(
         updated = stored.unionByName(changes).groupBy("nameOrig", "bucket").agg(
             F.sum("total_volume").alias("total_volume"), F.sum("transaction_count").alias("transaction_count")
         )
-        sinks.overwrite_partitions(checkpoint(updated), volumes_path, "bucket")
+        sinks.overwrite_partitions(checkpoint(updated).hint("rebalance", "bucket"), volumes_path, "bucket")
     top = store_top_list(spark, gold_root, n)
     for ended in [*stopped, run]:
         log_merge(spark, refreshes, ended, True)
