@@ -14,6 +14,8 @@ from ledgerline.operators.refine import latest_first_order
 from ledgerline.schema import KEY_COLUMN
 from ledgerline.session import broadcast_if_small
 
+# Parts into which the rows of one day (or other partition) are dealt for a large merge.
+DEALS = 16
 # Largest source whose keys are broadcast to filter the target.
 MAX_BROADCAST_KEYS = 5_000_000
 
@@ -56,8 +58,32 @@ def unique_source_key(source: DataFrame, key: str = KEY_COLUMN) -> DataFrame:
     return source.withColumn(key, guarded)
 
 
+def merge_within(target: DataFrame, source: DataFrame, key: str, part: str) -> DataFrame:
+    """The upsert of a large source, for keys that never change their value of ``part``.
+
+    Both sides are shuffled once, by ``part`` and a hash of the key. That brings the rows of a key
+    together, shows repeated source keys, and leaves the result grouped for a table partitioned by
+    ``part``.
+    """
+    kept = [c for c in target.columns if c not in source.columns]
+    both = target.withColumn("_new", F.lit(False)).unionByName(source.withColumn("_new", F.lit(True)), allowMissingColumns=True)
+    spread = F.when(F.col(key).isNull(), F.xxhash64(*both.columns)).otherwise(F.xxhash64(key))
+    dealt = both.withColumn("_deal", F.pmod(spread, F.lit(DEALS))).repartition(part, "_deal")
+    same = Window.partitionBy(part, "_deal", key)
+    known = F.col(key).isNotNull()
+    sources = F.sum(F.col("_new").cast("int")).over(same)
+    repeated = F.raise_error(F.lit(f"merge source holds several rows for one {key}")).cast("boolean")
+    judged = dealt.withColumn("_sources", sources)
+    if kept:
+        old = F.max(F.when(~F.col("_new"), F.struct(*kept))).over(same)
+        judged = judged.withColumn("_old", F.when(known & F.col("_new"), old))
+        judged = judged.withColumns({c: F.when(F.col("_old").isNotNull(), F.col(f"_old.{c}")).otherwise(F.col(c)) for c in kept})
+    stays = F.when(known & (F.col("_sources") > 1), repeated).otherwise(F.col("_new") | ~known | (F.col("_sources") == 0))
+    return judged.where(stays).drop("_new", "_deal", "_sources", "_old")
+
+
 def merge_upsert(
-    target: DataFrame | None, source: DataFrame, key: str = KEY_COLUMN
+    target: DataFrame | None, source: DataFrame, key: str = KEY_COLUMN, part: str | None = None
 ) -> DataFrame:
     """Upsert ``source`` into ``target`` on ``key``.
 
@@ -65,8 +91,12 @@ def merge_upsert(
     other target rows stay. Rows are never deleted and NULL keys never match. Columns are
     the target's followed by columns only the source has; a source-only column is NULL on
     untouched target rows, and a target-only column keeps its value on matched rows and is
-    NULL on inserted ones. Several source rows with one key are an error.
+    NULL on inserted ones. Several source rows with one key are an error. With ``part`` the merge is
+    done as in ``merge_within``.
     """
+    if target is not None and part:
+        check_merge_schema(target, source)
+        return merge_within(target, source, key, part)
     source = unique_source_key(source, key)
     if target is None:
         return source

@@ -28,11 +28,12 @@ from ledgerline.schema import (
     DEFAULT_SEED,
     DEFAULT_TARGET_ROWS,
     DEFAULT_TOP_N,
+    KEY_COLUMN,
     SILVER_COLUMNS,
     SILVER_SCHEMA,
     TXN_COLUMNS,
 )
-from ledgerline.session import broadcast_if_small, checkpoint, work_path
+from ledgerline.session import broadcast_if_small, checkpoint, fits_broadcast, staged, work_path
 from ledgerline.sources import sinks
 from ledgerline.sources.readers import read_parquet, read_stored, with_dense_row_index
 
@@ -193,7 +194,7 @@ def upscale_job(
             if i == 0 and not resumed:
                 sinks.replace_partitioned(rows, raw_path, "batch_id")
             else:
-                sinks.overwrite_partitions(rows, raw_path, "batch_id")
+                sinks.overwrite_partitions(rows.hint("rebalance", "batch_id"), raw_path, "batch_id")
             _log_batches(spark, log_path, run_id, group, "done", params)
             log.info("upscale: batches %d-%d written", group[0], group[-1])
     report = marts.label_distribution(read_raw(spark, raw_path))
@@ -292,7 +293,7 @@ def upsert_table(
     shared folder first, because Spark cannot overwrite a path the same query reads.
     ``prefer='source'`` replaces matched rows whole; ``prefer='latest'`` keeps the latest
     delivery across both sides. Without a table, the source becomes the table. Otherwise the
-    source is checkpointed first, so its day list, key checks and merge read it once. An empty
+    source is stored first, so its day list, key checks and merge read it once. An empty
     source leaves the table as it was.
 
     A log beside the table names each staged copy. If a run stops while it replaces partitions,
@@ -304,20 +305,24 @@ def upsert_table(
     if not table_exists(spark, table_path):
         sinks.replace_partitioned(source, table_path, partition_col)
         return
-    source = checkpoint(source)
+    source = staged(source, "merge-source")
     days = [r[0] for r in source.select(partition_col).distinct().collect()]
     if not days:
         return
     current = spark.read.option("mergeSchema", "true").parquet(table_path).where(in_days(days, partition_col))
+    large = prefer == "source" and not fits_broadcast(source.select(KEY_COLUMN), merge.MAX_BROADCAST_KEYS)
     if prefer == "source":
-        merged = merge.merge_upsert(current, source)
+        merged = merge.merge_upsert(current, source, part=partition_col if large else None)
     elif prefer == "latest":
         merged = merge.merge_latest(current, source)
     else:
         raise ValueError(f"unknown merge preference {prefer!r}")
-    staged = work_path(spark, "staged-merge")
-    sinks.replace_partitioned(merged, staged, partition_col)
-    log_merge(spark, merges, staged, False)
+    copy = work_path(spark, "staged-merge")
+    if large:
+        sinks.overwrite_partitions(merged, copy, partition_col)
+    else:
+        sinks.replace_partitioned(merged, copy, partition_col)
+    log_merge(spark, merges, copy, False)
     finish_merge(spark, merges, table_path, partition_col)
 
 
@@ -337,10 +342,10 @@ def unfinished_merges(spark: SparkSession, merges: str) -> list[str]:
 
 def finish_merge(spark: SparkSession, merges: str, table_path: str, partition_col: str) -> None:
     """Put the staged copy that isn't in place yet, if there is one, into the table."""
-    for staged in unfinished_merges(spark, merges):
-        copy = spark.read.option("mergeSchema", "true").parquet(staged)
+    for path in unfinished_merges(spark, merges):
+        copy = spark.read.option("mergeSchema", "true").parquet(path)
         sinks.overwrite_partitions(copy, table_path, partition_col)
-        log_merge(spark, merges, staged, True)
+        log_merge(spark, merges, path, True)
 
 
 def silver_job(

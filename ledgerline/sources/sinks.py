@@ -41,8 +41,14 @@ def replace_partitioned(
 def overwrite_partitions(
     df: DataFrame, path: str, partition_col: str, cluster_by: list[str] | None = None
 ) -> None:
-    """Replace only the partitions of ``path`` that ``df`` has rows for; others stay."""
-    _partitioned_writer(df, partition_col, cluster_by).mode("overwrite").option(
+    """Replace only the partitions of ``path`` that ``df`` has rows for; others stay.
+
+    Rows are shuffled only to be clustered. Without ``cluster_by`` every task writes a file for each
+    ``partition_col`` value it holds, so its rows should be grouped, as they are if read from a
+    partitioned table.
+    """
+    writer = _partitioned_writer(df, partition_col, cluster_by) if cluster_by else df.write.option("compression", "zstd").partitionBy(partition_col)
+    writer.mode("overwrite").option(
         "partitionOverwriteMode", "dynamic"
     ).parquet(path)
 
@@ -51,7 +57,7 @@ def _partitioned_writer(df: DataFrame, partition_col: str, cluster_by: list[str]
     laid_out = df.hint("rebalance", partition_col)
     if cluster_by:
         laid_out = laid_out.sortWithinPartitions(partition_col, *cluster_by)
-    return laid_out.write.partitionBy(partition_col)
+    return laid_out.write.option("compression", "zstd").partitionBy(partition_col)
 
 
 def zorder_key(columns: list[Column], bits: int = 10) -> Column:

@@ -7,6 +7,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from ledgerline.operators import merge, refine
+from ledgerline.plans import jobs
 
 # Accounts, amounts and labels below are made up for the tests.
 SCHEMA = "nameOrig string, nameDest string, step bigint, amount double, type string"
@@ -97,3 +98,26 @@ def test_merge_metrics_counts(spark):
     source = keyed(spark, [BASE[0], ("C6006", "M88", 27, 5.0, "PAYMENT")])
     r = merge.merge_metrics(target, source).first()
     assert (r.updated, r.inserted, r.untouched, r.total) == (1, 1, 3, 5)
+
+
+def test_a_large_merge_shuffles_once_and_gives_the_same_rows(spark, capsys):
+    target = spark.createDataFrame([(None, 1, 1, "n"), *[(f"k{i}", i % 3, i, f"t{i}") for i in range(40)]], "transaction_id string, day int, v int, old string")
+    source = spark.createDataFrame([(None, 1, 7, "n"), *[(f"k{i}", i % 3, -i, None) for i in range(30, 60)]], "transaction_id string, day int, v int, added string")
+    merged = merge.merge_upsert(target, source, part="day")
+    want = merge.merge_upsert(target, source)
+    capsys.readouterr()
+    merged.explain()
+    assert capsys.readouterr().out.count("Exchange") == 1
+    assert merged.columns == want.columns
+    assert sorted(map(str, merged.collect())) == sorted(map(str, want.collect())) and merged.count() == 62
+    with pytest.raises(PySparkException):
+        merge.merge_upsert(target, source.union(source), part="day").collect()
+
+
+def test_a_large_batch_is_merged_into_a_stored_table(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(merge, "MAX_BROADCAST_KEYS", 0)
+    path = f"{tmp_path}/table"
+    jobs.upsert_table(spark, keyed(spark, BASE), path)
+    jobs.upsert_table(spark, keyed(spark, [(*BASE[0][:4], "DEBIT"), ("C6006", "M88", 27, 5.0, "PAYMENT")]), path)
+    got = {(r.nameOrig, r.step): (r.type, r.day_bucket) for r in spark.read.parquet(path).collect()}
+    assert len(got) == 5 and got["C7401", 26] == ("DEBIT", 1) and got["C6006", 27] == ("PAYMENT", 1) and got["C3300", 171] == ("DEBIT", 7)
