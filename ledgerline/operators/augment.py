@@ -105,13 +105,14 @@ def approx_resample(df: DataFrame, fraction: float, seed: int, row_id: str = "ro
     """Each row repeated K times, K ~ Poisson(``fraction``) drawn independently per row.
 
     The output has about ``fraction`` times the input rows. No shuffle is needed: every
-    row's count comes from its own id.
+    row's count comes from its own id. Rows drawn zero times are dropped after the copies are made: a
+    filter on the count would compute the draw anew for each of the count's comparisons.
     """
     drawn = df.withColumn("_u", uniform(seed, "poisson", F.col(row_id)))
-    counted = drawn.withColumn("_k", poisson_count(fraction, F.col("_u"))).where(F.col("_k") > 0)
+    counted = drawn.withColumn("_k", poisson_count(fraction, F.col("_u")))
     return counted.select(
-        "*", F.explode(F.array_repeat(F.lit(0), F.col("_k"))).alias("_copy")
-    ).drop("_u", "_k", "_copy")
+        "*", F.explode_outer(F.array_repeat(F.lit(0), F.col("_k"))).alias("_copy")
+    ).where(F.col("_copy").isNotNull()).drop("_u", "_k", "_copy")
 
 
 def inject_labels(df: DataFrame, ratio: float, seed: int, row_id: str = "row_id") -> DataFrame:

@@ -135,3 +135,10 @@ def test_catalog_resamples_over_the_raw_table(spark):
     raw_rows = spark.read.parquet(f"{root}/txn_raw.parquet").count()
     assert catalog.bootstrap_resample(spark, root).count() == 10 * raw_rows
     assert catalog.inject_labels(spark, root).count() == raw_rows
+
+
+def test_the_poisson_draw_is_computed_once_per_row(spark, capsys):
+    df = spark.range(100).withColumnRenamed("id", "row_id")
+    capsys.readouterr()
+    augment.approx_resample(df, 3.0, 7).explain()
+    assert 0 < capsys.readouterr().out.count("poisson") <= 2
