@@ -400,8 +400,8 @@ def similar_groups(df: DataFrame, key: str = "doc_id", text: str = "text") -> Da
     placed = broadcast_if_small(groups)
     apart = checkpoint(across_groups(shared.select("key", "signature"), placed, "signature").select("key").distinct())
     rare = rare_ngrams(texts.join(broadcast_if_small(apart), "key", "left_semi"))
-    rare = checkpoint(across_groups(rare, placed, "gram"))
-    more = near_in_size(checkpoint(candidates(rare, sketches)), ranges)
+    rare = staged(across_groups(rare, placed, "gram"), "rare-ngrams")
+    more = near_in_size(staged(candidates(rare, sketches), "near-pairs"), ranges)
     more = checkpoint(near_in_content(more, histograms).join(pairs, ["key", "other"], "left_anti"))
     found = checkpoint(verified(more, texts))
     if not found.isEmpty():
