@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerline.operators.joins import hot_keys, salted_join
+from ledgerline.operators.joins import DEFAULT_HOT_SHARE, hot_keys, hot_keys_from_counts, salted_join
 from ledgerline.operators.refine import SILVER_ROWS_SQL
 from ledgerline.schema import KEY_COLUMN
 from ledgerline.session import checkpoint
@@ -16,27 +16,31 @@ RETURN_HOURS = 72
 RESTART = 0.15
 
 
-def payments_by_window(silver: DataFrame, hours: int) -> DataFrame:
+def payments_by_window(once: DataFrame, hours: int) -> DataFrame:
     """Payments between different accounts, once per hour, in windows of ``2 * hours`` hours.
 
+    ``once`` has one row for each ``nameOrig``, ``nameDest`` and ``step``, and is read several times.
     Windows overlap by half, and a payment is ``first`` in the one whose first half holds it, so all
     that follows it within ``hours`` lies in the same window. Payments that can't be part of a round
     trip are left out: those of a payer who receives nothing or to a receiver who pays nothing there.
     ``payer_rank`` and ``payee_rank`` order the accounts of a window by their number of payments.
     """
     window = F.floor(F.col("step") / hours)
-    paid = silver.where("step is not null and nameDest <> nameOrig").select(F.col("nameOrig").alias("payer"), F.col("nameDest").alias("payee"), "step")
-    paid = paid.distinct().withColumn("window", F.explode(F.array(window - 1, window))).withColumn("first", F.col("window") == window)
+    paid = once.select(F.col("nameOrig").alias("payer"), F.col("nameDest").alias("payee"), "step")
+    paid = paid.withColumn("window", F.explode(F.array(window - 1, window))).withColumn("first", F.col("window") == window)
     ends = F.array(
         F.struct(F.col("payer").alias("account"), F.lit(1).alias("out"), F.lit(0).alias("in")),
         F.struct(F.col("payee").alias("account"), F.lit(0).alias("out"), F.lit(1).alias("in")),
     )
     busy = paid.select("window", F.explode(ends).alias("end")).groupBy("window", "end.account").agg(F.sum("end.out").alias("out"), F.sum("end.in").alias("in"))
-    between = checkpoint(busy.where("out > 0 and in > 0").select("window", "account", F.struct(F.expr("out + in").alias("n"), "account").alias("rank")))
-    for side in ("payer", "payee"):
-        keys = ["window", side]
-        ranked = between.select("window", F.col("account").alias(side), F.col("rank").alias(f"{side}_rank"))
-        paid = salted_join(paid, ranked, keys, "inner", hot_keys(paid.select(keys), keys))
+    # Each payment is in two windows. Accounts with many payments stay even if they only pay or only receive, as the joins must spread their payments too.
+    many = max(1.0, 2 * once.count() * DEFAULT_HOT_SHARE)
+    counted = checkpoint(busy.where((F.col("out") > 0) & (F.col("in") > 0) | (F.greatest("out", "in") >= many)))
+    between = counted.where("out > 0 and in > 0").select("window", "account", F.struct(F.expr("out + in").alias("n"), "account").alias("rank"))
+    for side, count in (("payer", "out"), ("payee", "in")):
+        named = F.col("account").alias(side)
+        hot = counted.where(F.col(count) >= many).select("window", named)
+        paid = salted_join(paid, between.select("window", named, F.col("rank").alias(f"{side}_rank")), ["window", side], "inner", hot)
     return paid
 
 
@@ -52,9 +56,9 @@ def successive_pairs(paid: DataFrame, hours: int) -> DataFrame:
                          F.col("first").alias("first_out"), F.expr("payer_rank < payee_rank").alias("calmer"))
     keys = ["window", "middle"]
     columns = ["window", "source", "middle", "target", "step_in", "step_out", "first_in", "first_out"]
-    from_calm = salted_join(onward.drop("calmer"), into.where("calmer").drop("calmer"), keys, "inner", hot_keys(onward.select(keys), keys))
+    from_calm = salted_join(onward.drop("calmer"), into.where("calmer").drop("calmer"), keys, "inner", checkpoint(hot_keys(onward.select(keys), keys)))
     rest = into.where("not calmer").drop("calmer")
-    to_calm = salted_join(rest, onward.where("calmer").drop("calmer"), keys, "inner", hot_keys(rest.select(keys), keys))
+    to_calm = salted_join(rest, onward.where("calmer").drop("calmer"), keys, "inner", checkpoint(hot_keys(rest.select(keys), keys)))
     return from_calm.select(columns).unionByName(to_calm.select(columns)).where((F.abs(F.col("step_in") - F.col("step_out")) < hours) & (F.col("source") != F.col("target")))
 
 
@@ -67,7 +71,10 @@ def round_trip_payments(silver: DataFrame, hours: int = RETURN_HOURS) -> DataFra
     from two halves that meet in two accounts; what counts of the second half is only how early it
     ends, so a running minimum replaces all pairs of halves.
     """
-    paid = checkpoint(payments_by_window(silver, hours))
+    keys = ["nameOrig", "nameDest", "step"]
+    rows = silver.where("step is not null and nameDest <> nameOrig").select(KEY_COLUMN, *keys, "amount")
+    once = checkpoint(rows.groupBy(keys).agg(F.count(F.lit(1)).alias("rows")))
+    paid = checkpoint(payments_by_window(once, hours))
     pairs = checkpoint(successive_pairs(paid, hours))
     none, ask = F.lit(None).cast("int"), ["window", "start_at", "end_at", "start"]
 
@@ -82,7 +89,7 @@ def round_trip_payments(silver: DataFrame, hours: int = RETURN_HOURS) -> DataFra
     onward = pairs.where("step_in <= step_out")
     ways = way(paid, "payer", "payee", "step", F.col("step"), none).unionByName(way(onward, "source", "target", "step_in", none, F.col("step_out")))
     begun = onward.where("first_in").groupBy("window", "source", "middle", "target", "step_in").agg(F.min("step_out").alias("step_out"))
-    questions = (
+    questions = checkpoint(
         question(paid.where("first"), "payer", "payee", "step", "payee", "payer", "step", 1, none)
         .unionByName(question(begun, "source", "middle", "step_in", "target", "source", "step_out", 2, none))
         # Here the pair is the last and the first payment of the trip.
@@ -97,14 +104,12 @@ def round_trip_payments(silver: DataFrame, hours: int = RETURN_HOURS) -> DataFra
         last = F.when(F.col("closing").isNull(), F.col(end)).when(F.col(end) <= F.col("closing"), F.col("closing"))
         return F.when(last < F.col("step") + hours, last)
 
-    keys = ["nameOrig", "nameDest", "step"]
     trips = met.select(*keys, "count", back("one").alias("one"), back("two").alias("two")).where("one is not null or two is not null")
     best = trips.groupBy(keys).agg(
         F.min(F.least("one", "two")).alias("return_step"),
         F.min(F.col("count") + F.when(F.col("one").isNotNull(), 1).otherwise(2)).alias("payment_count"),
     )
-    rows = silver.select(KEY_COLUMN, *keys, "amount")
-    return salted_join(rows, best, keys, "inner", hot_keys(rows.select(keys), keys)).select(KEY_COLUMN, "nameOrig", "step", "amount", "return_step", "payment_count")
+    return salted_join(rows, best, keys, "inner", hot_keys_from_counts(once, keys, "rows")).select(KEY_COLUMN, "nameOrig", "step", "amount", "return_step", "payment_count")
 
 
 def fraud_closeness(silver: DataFrame, tolerance: float = 0.0004) -> DataFrame:

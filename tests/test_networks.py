@@ -42,6 +42,20 @@ def test_round_trips_match_all_chains(spark):
     assert counts == {2, 3, 4}
 
 
+def test_round_trips_read_the_transactions_twice(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(len(batch))
+            yield batch
+
+    schema = "transaction_id string, nameOrig string, nameDest string, step int, amount double"
+    rows = payments(random.Random(1), 160, [f"C{i}" for i in range(6)], "C0")
+    silver = spark.createDataFrame(rows, schema).mapInArrow(counted, schema)
+    assert networks.round_trip_payments(silver, 20).count() and read.value == 2 * len(rows)
+
+
 def test_closeness_matches_a_dense_solution(spark):
     rng = random.Random(4)
     rows = [(a, b, int(rng.random() < 0.05)) for _, a, b, _, _ in payments(rng, 300, [f"C{i}" for i in range(80)], "C0")]
