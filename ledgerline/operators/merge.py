@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerline.functions.columns import packed_text, unpacked_text
 from ledgerline.operators.refine import latest_first_order
 from ledgerline.schema import KEY_COLUMN
 from ledgerline.session import broadcast_if_small
@@ -45,7 +46,7 @@ def unique_source_key(source: DataFrame, key: str = KEY_COLUMN) -> DataFrame:
     """
     duplicated = (
         source.where(F.col(key).isNotNull())
-        .groupBy(key)
+        .groupBy(packed_text(key).alias(key))
         .agg(F.count(F.lit(1)).alias("_rows"))
         .where(F.col("_rows") > 1)
         .agg(F.count(F.lit(1)))
@@ -68,7 +69,8 @@ def merge_within(target: DataFrame, source: DataFrame, key: str, part: str) -> D
     kept = [c for c in target.columns if c not in source.columns]
     both = target.withColumn("_new", F.lit(False)).unionByName(source.withColumn("_new", F.lit(True)), allowMissingColumns=True)
     spread = F.when(F.col(key).isNull(), F.xxhash64(*both.columns)).otherwise(F.xxhash64(key))
-    dealt = both.withColumn("_deal", F.pmod(spread, F.lit(DEALS))).repartition(part, "_deal")
+    dealt = both.withColumn("_deal", F.pmod(spread, F.lit(DEALS)))
+    dealt = dealt.withColumn(key, packed_text(key)).repartition(part, "_deal").withColumn(key, unpacked_text(key))
     same = Window.partitionBy(part, "_deal", key)
     known = F.col(key).isNotNull()
     sources = F.sum(F.col("_new").cast("int")).over(same)

@@ -303,7 +303,7 @@ def upsert_table(
     finish_merge(spark, merges, table_path, partition_col)
     source = with_day_bucket(source) if partition_col not in source.columns else source
     if not table_exists(spark, table_path):
-        sinks.replace_partitioned(source, table_path, partition_col)
+        sinks.replace_partitioned(source, table_path, partition_col, key=KEY_COLUMN)
         return
     source = staged(source, "merge-source")
     days = [r[0] for r in source.select(partition_col).distinct().collect()]
@@ -321,7 +321,7 @@ def upsert_table(
     if large:
         sinks.overwrite_partitions(merged, copy, partition_col)
     else:
-        sinks.replace_partitioned(merged, copy, partition_col)
+        sinks.replace_partitioned(merged, copy, partition_col, key=KEY_COLUMN)
     log_merge(spark, merges, copy, False)
     finish_merge(spark, merges, table_path, partition_col)
 

@@ -7,6 +7,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerline.functions.columns import packed_text, unpacked_text
+
 # Rows sampled to find the cut points of a clustered column.
 CUT_SAMPLE_ROWS = 20_000
 # A clustered table has files of about this many rows, and enough files to skip some.
@@ -25,15 +27,16 @@ def replace(df: DataFrame, path: str) -> None:
 
 
 def replace_partitioned(
-    df: DataFrame, path: str, partition_col: str, cluster_by: list[str] | None = None
+    df: DataFrame, path: str, partition_col: str, cluster_by: list[str] | None = None, key: str | None = None
 ) -> None:
     """Replace the whole table, one folder per ``partition_col`` value, rows clustered by
     ``cluster_by`` inside each file so Parquet min/max statistics skip row groups.
 
     ``rebalance`` lets adaptive execution split a large partition value over several
-    tasks and files instead of funnelling it through one.
+    tasks and files instead of funnelling it through one. ``key`` names a column of hashes in
+    hexadecimal text, which is shuffled as bytes.
     """
-    _partitioned_writer(df, partition_col, cluster_by).mode("overwrite").option(
+    _partitioned_writer(df, partition_col, cluster_by, key).mode("overwrite").option(
         "partitionOverwriteMode", "static"
     ).parquet(path)
 
@@ -53,8 +56,9 @@ def overwrite_partitions(
     ).parquet(path)
 
 
-def _partitioned_writer(df: DataFrame, partition_col: str, cluster_by: list[str] | None):
-    laid_out = df.hint("rebalance", partition_col)
+def _partitioned_writer(df: DataFrame, partition_col: str, cluster_by: list[str] | None, key: str | None = None):
+    laid_out = (df.withColumn(key, packed_text(key)) if key else df).hint("rebalance", partition_col)
+    laid_out = laid_out.withColumn(key, unpacked_text(key)) if key else laid_out
     if cluster_by:
         laid_out = laid_out.sortWithinPartitions(partition_col, *cluster_by)
     return laid_out.write.option("compression", "zstd").partitionBy(partition_col)

@@ -6,6 +6,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from ledgerline.functions.columns import packed_text, unpacked_text
 from ledgerline.operators import merge, refine
 from ledgerline.plans import jobs
 
@@ -121,3 +122,11 @@ def test_a_large_batch_is_merged_into_a_stored_table(spark, tmp_path, monkeypatc
     jobs.upsert_table(spark, keyed(spark, [(*BASE[0][:4], "DEBIT"), ("C6006", "M88", 27, 5.0, "PAYMENT")]), path)
     got = {(r.nameOrig, r.step): (r.type, r.day_bucket) for r in spark.read.parquet(path).collect()}
     assert len(got) == 5 and got["C7401", 26] == ("DEBIT", 1) and got["C6006", 27] == ("PAYMENT", 1) and got["C3300", 171] == ("DEBIT", 7)
+
+
+def test_hashes_are_shuffled_as_bytes_and_other_text_as_it_is(spark):
+    texts = ["00ff", "00FF", "abc", "0abc", "", "g1", "\u00e9", None]
+    df = spark.createDataFrame([(i, text) for i, text in enumerate(texts)], "i int, key string")
+    packed = df.withColumn("key", packed_text("key"))
+    assert [bytes(r.key.bytes) for r in packed.orderBy("i").collect() if r.key.bytes is not None] == [b"\x00\xff", b"\x0a\xbc", b""]
+    assert [r.key for r in packed.withColumn("key", unpacked_text("key")).orderBy("i").collect()] == texts
