@@ -285,8 +285,9 @@ def upsert_table(
     table_path: str,
     prefer: str = "source",
     partition_col: str = "day_bucket",
-) -> None:
-    """Upsert ``source`` into the day-partitioned table at ``table_path`` on the key.
+) -> int:
+    """Upsert ``source`` into the day-partitioned table at ``table_path`` on the key, and return how
+    many rows ``source`` has.
 
     Only partitions the source has rows for are read, merged and rewritten (the key
     contains ``step``, so a key never changes day). The merged partitions are staged in the
@@ -304,11 +305,11 @@ def upsert_table(
     source = with_day_bucket(source) if partition_col not in source.columns else source
     if not table_exists(spark, table_path):
         sinks.replace_partitioned(source, table_path, partition_col, key=KEY_COLUMN)
-        return
+        return read_stored(spark, table_path, source.schema).count()
     source = staged(source, "merge-source")
     days = [r[0] for r in source.select(partition_col).distinct().collect()]
     if not days:
-        return
+        return 0
     current = spark.read.option("mergeSchema", "true").parquet(table_path).where(in_days(days, partition_col))
     large = prefer == "source" and not fits_broadcast(source.select(KEY_COLUMN), merge.MAX_BROADCAST_KEYS)
     if prefer == "source":
@@ -324,6 +325,7 @@ def upsert_table(
         sinks.replace_partitioned(merged, copy, partition_col, key=KEY_COLUMN)
     log_merge(spark, merges, copy, False)
     finish_merge(spark, merges, table_path, partition_col)
+    return source.count()
 
 
 def log_merge(spark: SparkSession, merges: str, staged: str, finished: bool) -> None:
@@ -367,14 +369,16 @@ def silver_job(
         landed = landed.where(F.col("ingest_timestamp") >= F.lit(since))
     if until is not None:
         landed = landed.where(F.col("ingest_timestamp") < F.lit(until))
-    counts = refine.stage_row_counts(landed)
+    # What is left after the duplicates is counted in the merge, which saves a shuffle of all keys.
+    merged = upsert_table(spark, refine.silver_rows(landed), silver_path, prefer="source")
+    read = refine.cast_schema(landed).agg(F.count(F.lit(1)).alias("rows"), F.count_if(refine.key_missing()).alias("missing")).first()
+    duplicates = read["rows"] - read["missing"] - merged
+    counts = spark.createDataFrame([(read["rows"], read["missing"], duplicates, merged)], refine.stage_row_counts(landed).schema)
     c = counts.first()
-    counts = spark.createDataFrame([c], counts.schema)
     log.info(
-        "silver: read %d, dropped %d for nulls, %d as duplicates, %d to merge",
+        "silver: read %d, dropped %d for nulls, %d as duplicates, %d merged",
         c["rows_read"], c["dropped_null"], c["dropped_duplicate"], c["rows_stored"],
     )
-    upsert_table(spark, refine.silver_rows(landed), silver_path, prefer="source")
     stored = read_silver(spark, silver_path).agg(F.count(F.lit(1))).first()[0]
     log.info("silver: %d rows now stored", stored)
     return counts

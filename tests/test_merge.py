@@ -130,3 +130,9 @@ def test_hashes_are_shuffled_as_bytes_and_other_text_as_it_is(spark):
     packed = df.withColumn("key", packed_text("key"))
     assert [bytes(r.key.bytes) for r in packed.orderBy("i").collect() if r.key.bytes is not None] == [b"\x00\xff", b"\x0a\xbc", b""]
     assert [r.key for r in packed.withColumn("key", unpacked_text("key")).orderBy("i").collect()] == texts
+
+
+def test_a_merge_tells_how_many_rows_it_was_given(spark, tmp_path):
+    path = str(tmp_path / "table")
+    given = [keyed(spark, BASE), keyed(spark, BASE[:3]), keyed(spark, BASE).limit(0)]
+    assert [jobs.upsert_table(spark, source, path) for source in given] == [4, 3, 0]
