@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerline.operators import walks
 from ledgerline.operators.joins import DEFAULT_HOT_SHARE, hot_keys, hot_keys_from_counts, salted_join
 from ledgerline.operators.refine import SILVER_ROWS_SQL
 from ledgerline.schema import KEY_COLUMN
-from ledgerline.session import checkpoint
+from ledgerline.session import checkpoint, staged
 
 # Hours within which money must be back with its sender.
 RETURN_HOURS = 72
@@ -116,47 +117,36 @@ def fraud_closeness(silver: DataFrame, tolerance: float = 0.0004) -> DataFrame:
     """How much of its time a walker that starts at accounts with known fraud spends at each account.
 
     The walker follows payments in both directions and returns to a known account with the chance
-    ``RESTART`` at each step. The shares are solved by Chebyshev iteration on shares per link: there a
-    step is an average over an account's links, so the largest change, divided by ``RESTART``, bounds
-    the error of all accounts. It ends when that is below ``tolerance`` of the smallest share, or
-    when doubles can't get closer. One row per linked account; without known fraud there is none.
+    ``RESTART`` at each step. One row per linked account; without known fraud there is none. Links are
+    packed by number instead of name (see ``walks``), so that a step is cheap.
     """
-    rows = checkpoint(silver.where("nameDest <> nameOrig").select("nameOrig", "nameDest", (F.col("isFraud") == 1).alias("fraud")))
-    ends = F.array(F.struct(F.col("nameOrig").alias("account"), F.col("nameDest").alias("other")), F.struct(F.col("nameDest").alias("account"), F.col("nameOrig").alias("other")))
-    links = checkpoint(
-        rows.select(F.explode(ends).alias("end"), F.coalesce("fraud", F.lit(False)).alias("fraud"))
-        .groupBy("end.account", "end.other").agg(F.count(F.lit(1)).alias("links"), F.max("fraud").alias("fraud"))
-    )
-    accounts = checkpoint(links.groupBy("account").agg(F.sum("links").alias("degree"), F.max("fraud").alias("known")))
-    known = accounts.where("known").count()
-    base = F.when(F.col("known"), RESTART / max(1, known) / F.col("degree")).otherwise(0.0)
-    state = accounts.withColumns({"base": base, "value": F.lit(0.0), "before": F.lit(0.0), "reached": F.col("known"), "share": base})
-    hot = checkpoint(hot_keys(links.select("other"), ["other"]))
-    follow, weight, reached = 1 - RESTART, 1.0, -1
-    while known:
-        told = state.where("reached").select(F.col("account").alias("other"), "value")
-        flows = salted_join(links, told, ["other"], "inner", hot).select("account", (F.col("links") * F.col("value")).alias("flow"))
-        own = ["degree", "known", "base", "value", "before", "reached"]
-        merged = state.select("account", *own).unionByName(flows, allowMissingColumns=True).groupBy("account").agg(
-            F.sum("flow").alias("flow"), *[F.max(c).alias(c) for c in own]
-        )
-        share = F.col("base") + follow * F.coalesce("flow", F.lit(0.0)) / F.col("degree")
-        state = checkpoint(merged.withColumn("share", share).select(
-            "account", "degree", "known", "base", (F.col("before") + weight * (F.col("share") - F.col("before"))).alias("value"),
-            F.col("value").alias("before"), (F.col("reached") | F.col("flow").isNotNull()).alias("reached"), "share",
-        ))
-        now = state.where("reached").agg(
-            F.count(F.lit(1)).alias("reached"), F.max(F.abs(F.col("share") - F.col("before"))).alias("change"),
-            F.min("share").alias("least"), F.max("share").alias("most"),
+    fraud = F.coalesce(F.col("isFraud") == 1, F.lit(False))
+    rows = staged(silver.where("nameDest <> nameOrig").select("nameOrig", "nameDest", fraud.alias("fraud")), "payments")
+    ends = rows.select(F.explode(F.array("nameOrig", "nameDest")).alias("account"), "fraud")
+    accounts = staged(ends.groupBy("account").agg(F.count(F.lit(1)).alias("degree"), F.max("fraud").alias("known")), "accounts")
+    seed, size = 0, None
+    while size is None or size["numbers"] < size["accounts"]:  # until no two accounts have one number
+        seed += 1
+        number = lambda name: F.xxhash64(F.col(name), F.lit(seed))
+        size = accounts.agg(
+            F.count(F.lit(1)).alias("accounts"), F.count_distinct(number("account")).alias("numbers"),
+            F.count_if("known").alias("known"), F.coalesce(F.sum("degree"), F.lit(0)).alias("links"),
         ).first()
-        close = now["change"] * follow / RESTART <= tolerance * now["least"] or now["change"] <= 1e-15 * now["most"]
-        if close and now["reached"] == reached:
-            break
-        reached = now["reached"]
-        weight = 1 / (1 - follow**2 / 2) if weight == 1.0 else 1 / (1 - follow**2 * weight / 4)
-    spent = F.when(F.col("reached"), F.col("share") * F.col("degree")).otherwise(0.0)
-    total = state.agg(F.sum(spent)).scalar()
-    return state.where(F.lit(known > 0)).select(F.col("account").alias("account_id"), (spent / total).alias("closeness"), "known")
+    blocks = max(walks.MIN_BLOCKS, size["accounts"] // walks.BLOCK_ACCOUNTS + 1, size["links"] // walks.BLOCK_LINKS + 1)
+    block = lambda name: F.pmod(F.col(name), F.lit(blocks)).cast("int")
+    numbered = accounts.withColumn("node", number("account")).withColumn("block", block("node"))
+    place = F.row_number().over(Window.partitionBy("block").orderBy("node")) - 1
+    if not size["known"]:
+        return accounts.where("false").select(F.col("account").alias("account_id"), F.lit(0.0).alias("closeness"), "known")
+    numbers = rows.select(number("nameOrig").alias("one"), number("nameDest").alias("two"))
+    both = F.array(F.struct(F.col("one").alias("node"), F.col("two").alias("other")), F.struct(F.col("two").alias("node"), F.col("one").alias("other")))
+    links = numbers.select(F.inline(both)).select(block("node").alias("block"), "node", block("other").alias("peer"), "other")
+    home = numbered.where("known").select("block", "node", F.lit(walks.HOME).alias("peer"), F.lit(0).cast("long").alias("other"))
+    shares = walks.shares_per_link(walks.packed_tiles(links.unionByName(home), blocks), RESTART, size["known"], tolerance)
+    placed = numbered.select("account", "degree", "known", "block", place.alias("place"))
+    spent = staged(placed.join(shares, ["block", "place"]).select("account", (F.col("share") * F.col("degree")).alias("spent"), "known"), "closeness")
+    total = spent.agg(F.sum("spent")).scalar()
+    return spent.select(F.col("account").alias("account_id"), (F.col("spent") / total).alias("closeness"), "known")
 
 
 def _next_payment(before: str) -> str:

@@ -5,7 +5,7 @@ from datetime import datetime
 
 import numpy as np
 
-from ledgerline.operators import networks, quality, statements
+from ledgerline.operators import networks, quality, statements, walks
 from ledgerline.operators.refine import silver_rows
 from ledgerline.schema import TXN_SCHEMA
 
@@ -78,6 +78,17 @@ def test_closeness_matches_a_dense_solution(spark):
     assert networks.fraud_closeness(df.where("isFraud = 0")).count() == 0
 
 
+def test_a_step_of_a_walk_sends_one_number_per_account(spark):
+    pairs = [(0, n) for n in range(1, 40)] + [(n, n + 1) for n in range(1, 39)]
+    links = [(a % 3, a, b % 3, b) for one in pairs for a, b in (one, one[::-1])] + [(0, 0, walks.HOME, 0)]
+    tiles = walks.packed_tiles(spark.createDataFrame(links, "block int, node long, peer int, other long"), 3)
+    assert tiles.count() == len({(block, peer) for block, _, peer, _ in links})
+    sent = walks.walked(tiles, spark.createDataFrame([], walks.MAIL), 0.15, 1, None, True)
+    # One number for each account that a tile leads to, and two for each account.
+    led = {(block, other) for block, _, peer, other in links if peer != walks.HOME}
+    assert sum(len(r.numbers) for r in sent.collect()) == 8 * (len(led) + 2 * 40)
+
+
 def landed(spark, rows):
     """Landed rows from (load day, step, payer, receiver, amount, label)."""
     full = [(step, "PAYMENT", amount, payer, 9.0, None, payee, 0.0, 0.0, fraud, 0, datetime(2026, 2, day), "f") for day, step, payer, payee, amount, fraud in rows]
