@@ -15,17 +15,19 @@ texts hold would make all further pairs of a signature too many. Texts that stil
 across groups are therefore dealt into the finest segments, one for each n-gram. Similar sets differ
 in at most a fifth of either, so each is indexed by that many of its n-grams and one more, and the
 allocation takes those that are rarest in the corpus. Near copies of one text that aren't similar to
-each other still share most of these, so the pairs of an n-gram are never written out: its texts meet
-in blocks of bounded size, where a few machine words each tell which pairs can be similar at all.
+each other still share most of these, so pairs of texts are never written out. The texts of an n-gram
+meet in blocks of bounded size, where a few machine words each tell which groups can hold similar texts
+at all. The texts of such groups then meet once, whole, and each block reports only the links that join
+two groups. Neither step returns more rows than it reads, however large a family of near copies is.
 
-Candidates pass two cheap tests that no similar pair fails, one on the sizes of their sets and one
-on histograms of their n-grams. They are then verified on the n-grams themselves, and similar texts
+The first candidates pass two cheap tests that no similar pair fails, one on the sizes of their sets and
+one on histograms of their n-grams. They are then verified on the n-grams themselves, and similar texts
 joined into groups.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 from math import ceil, exp, sqrt
 
@@ -47,9 +49,11 @@ SMALL = 8
 BAND = 1.5
 # N-grams are counted in this many bins to tell common ones from rare ones.
 BINS = 1 << 18
-# Bits of a parity sketch, and texts with one n-gram that meet in one block.
-PARITY_BITS = 1024
+# The fewest bits of a parity sketch, as a power of two.
+PARITY_POWER = 10
+# Texts with one n-gram that meet in one block, and n-grams of the whole texts that do.
 BLOCK_TEXTS = 1024
+BLOCK_NGRAMS = 1 << 20
 LOWER = np.arange(256, dtype="u1")
 LOWER[65:91] += 32
 SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
@@ -155,16 +159,46 @@ def may_be_similar(one: bytes, two: bytes) -> bool:
     return 9 * np.abs(one - two).sum() <= one.sum() + two.sum()
 
 
-def parity(grams: np.ndarray) -> bytes:
-    """For each of ``PARITY_BITS`` bins, whether it holds an odd number of n-grams.
+def parity(grams: np.ndarray, bits: float = 0.5) -> bytes:
+    """For each of a number of bins, whether it holds an odd number of n-grams.
 
     An n-gram that only one of two sets has turns one bit, so the sketches never differ in more bits
-    than the sets do in n-grams.
+    than the sets do in n-grams. There are at least ``bits`` bins for an n-gram. Their number is a power
+    of two, so that a long sketch can be folded to the length of a short one.
     """
-    odd = np.bincount((joined(grams, np.uint64(0), 80) >> np.uint64(33)).astype("i8") % PARITY_BITS, minlength=PARITY_BITS) & 1
+    count = 1 << max(PARITY_POWER, int(len(grams) * bits).bit_length())
+    odd = np.bincount((joined(grams, np.uint64(0), 80) >> np.uint64(33)).astype("i8") % count, minlength=count) & 1
     return np.packbits(odd.astype("u1")).tobytes()
 
 
+def sketch_test(sketches: list[bytes | None], size: np.ndarray) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
+    """A test of which pairs of rows can be similar, by their set sizes and parity sketches.
+
+    Pairs are compared at the shortest length first. Rows without a sketch can be similar to any other.
+    """
+    width, size = np.array([len(x or b"") for x in sketches]), size.astype("i8")
+    levels, rows, folded = [], np.zeros(0, "i8"), np.zeros((0, 1), "u8")
+    for length in np.unique(width[width > 0])[::-1]:
+        own = np.flatnonzero(width == length)
+        new = np.frombuffer(b"".join(sketches[i] for i in own), "u8").reshape(len(own), -1)
+        if len(rows):
+            new = np.concatenate([np.bitwise_xor.reduce(folded.reshape(len(rows), -1, new.shape[1]), axis=1), new])
+        rows, folded, place = np.append(rows, own), new, np.zeros(len(width), "i8")
+        place[rows] = np.arange(len(rows))
+        levels.insert(0, (length, place, folded))
+
+    def near(one: np.ndarray, two: np.ndarray) -> np.ndarray:
+        both, shorter = size[one] + size[two], np.minimum(width[one], width[two])
+        found = (5 * np.minimum(size[one], size[two]) >= 4 * np.maximum(size[one], size[two])) | (shorter == 0)
+        for length, place, folded in levels:
+            left = np.flatnonzero(found & (shorter >= length))
+            differ = np.bitwise_count(folded[place[one[left]]] ^ folded[place[two[left]]]).sum(axis=1, dtype="i8")
+            found[left] = 9 * differ <= both[left]
+        return found
+
+    return near
+
+
 def similar(one: np.ndarray, two: np.ndarray) -> bool:
     """Whether two sets have a Jaccard similarity of at least 0.8."""
     if 5 * min(len(one), len(two)) < 4 * max(len(one), len(two)):
@@ -247,48 +281,51 @@ def rare_ngrams(texts: DataFrame) -> DataFrame:
     return map_slices(texts, make, "key long, gram long")
 
 
-def close_pairs(table: pa.Table, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The pairs of rows within each block that can be similar and are in different groups.
+def joining_pairs(
+    table: pa.Table,
+    starts: np.ndarray,
+    near: Callable[[np.ndarray, np.ndarray], np.ndarray],
+    linked: Callable[[int, int], bool] = lambda one, two: True,
+) -> np.ndarray:
+    """Pairs of rows that join the groups of each block, as two rows of numbers.
 
-    ``starts`` marks the first row of each block. A block holds one part of an n-gram's texts, or two
+    ``starts`` marks the first row of each block. A block holds one part of the texts that meet, or two
     that are compared with each other. All blocks are gone through together: each row meets the next
-    one, then the one after that, and so on. Keys with several texts have no sketch, so all their
-    pairs stay.
+    one, then the one after that, and so on. Groups that a pair has joined aren't compared any more, so
+    there are always fewer pairs than groups.
     """
     block = np.cumsum(starts)
-    group, size, own, first, second = (table.column(c).to_numpy() for c in ("component", "size", "own", "first", "second"))
-    sketches = table.column("parity").to_pylist()
-    vague = np.array([x is None for x in sketches])
-    sketch = np.frombuffer(b"".join(x or bytes(PARITY_BITS // 8) for x in sketches), "u8").reshape(len(group), -1)
-    ones, twos, step = [], [], 1
+    component, own, first, second = (table.column(c).to_numpy() for c in ("component", "own", "first", "second"))
+    order = np.lexsort((component, block))
+    group = np.empty(len(order), "i8")
+    group[order] = np.cumsum(np.append(True, (np.diff(component[order]) != 0) | (np.diff(block[order]) != 0)))
+    found, step = [], 1
     while len(one := np.flatnonzero(block[step:] == block[:-step])):
         two = one + step
         wanted = (group[one] != group[two]) & ((own[one] != own[two]) == (first[one] != second[one]))
         one, two = one[wanted], two[wanted]
-        differ = np.bitwise_count(sketch[one] ^ sketch[two]).sum(axis=1, dtype="i8")
-        near = (9 * differ <= size[one].astype("i8") + size[two]) | vague[one] | vague[two]
-        ones.append(one[near])
-        twos.append(two[near])
+        close = near(one, two)
+        for a, b in zip(one[close].tolist(), two[close].tolist()):
+            if group[a] != group[b] and linked(a, b):
+                found.append((a, b))
+                group[group == group[b]] = group[a]
         step += 1
-    return tuple(np.concatenate(x) if x else np.zeros(0, "i8") for x in (ones, twos))
+    return np.array(found, "i8").reshape(-1, 2).T
 
 
-def candidates(rare: DataFrame, sketches: DataFrame) -> DataFrame:
-    """Pairs of texts in different groups that share a rare n-gram and can be similar.
+def met_in_blocks(rows: DataFrame, by: str, columns: list[str], meet: Callable[[pa.Table, np.ndarray], np.ndarray]) -> DataFrame:
+    """Links (``key``, ``other``) that ``meet`` finds between rows with the same value of ``by``.
 
-    ``rare`` has ``key`` and ``gram`` with the ``component`` and the number of ``rows`` of the n-gram, and
-    ``sketches`` the ``size`` and ``parity`` of each text's set. The texts of a common n-gram are dealt into
-    parts by a hash, and each two parts meet in a block of their own.
+    The rows of a value are dealt into ``parts`` by a hash of their key, and each two parts meet in a block
+    of their own.
     """
-    parts = F.ceil(F.col("rows") / BLOCK_TEXTS).cast("int")
-    dealt = rare.join(sketches, "key").withColumn("parts", parts).withColumn("own", F.pmod(F.xxhash64("key"), F.col("parts")).cast("int"))
+    dealt = rows.withColumn("own", F.pmod(F.xxhash64("key"), F.col("parts")).cast("int"))
     met = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-    place = ["gram", "first", "second"]
-    blocks = met.select("gram", F.least("own", "other").alias("first"), F.greatest("own", "other").alias("second"), "key", "component", "size", "parity", "own")
+    place = [by, "first", "second"]
+    blocks = met.select(by, F.least("own", "other").alias("first"), F.greatest("own", "other").alias("second"), "own", *columns)
 
-    def pairs(table: pa.Table, starts: np.ndarray) -> pa.RecordBatch:
-        keys = table.column("key").to_numpy()
-        one, two = (keys[rows] for rows in close_pairs(table, starts))
+    def links(table: pa.Table, starts: np.ndarray) -> pa.RecordBatch:
+        one, two = meet(table, starts)
         found = np.unique(np.stack([np.maximum(one, two), np.minimum(one, two)]), axis=1)
         return pa.RecordBatch.from_arrays([pa.array(found[0]), pa.array(found[1])], ["key", "other"])
 
@@ -297,18 +334,55 @@ def candidates(rare: DataFrame, sketches: DataFrame) -> DataFrame:
         for batch in filter(len, batches):
             table = pa.Table.from_batches([batch])
             table = table if waiting is None else pa.concat_tables([waiting, table]).combine_chunks()
-            columns = [table.column(c).to_numpy() for c in place]
-            starts = np.append(True, np.any([c[1:] != c[:-1] for c in columns], axis=0))
+            values = [table.column(c).to_numpy() for c in place]
+            starts = np.append(True, np.any([c[1:] != c[:-1] for c in values], axis=0))
             last = int(np.flatnonzero(starts)[-1])  # the next batch may continue this block
             if last:
-                yield pairs(table.slice(0, last), starts[:last])
+                yield links(table.slice(0, last), starts[:last])
             waiting = table.slice(last)
         if waiting is not None:
-            yield pairs(waiting, np.arange(len(waiting)) == 0)
+            yield links(waiting, np.arange(len(waiting)) == 0)
 
     return blocks.repartition(*place).sortWithinPartitions(*place).mapInArrow(compare, "key long, other long").distinct()
 
 
+def near_groups(rare: DataFrame, sketches: DataFrame) -> DataFrame:
+    """Links between groups that may hold similar texts: ``key`` and ``other`` are their components.
+
+    ``rare`` has ``key`` and ``gram`` with the ``component`` and the number of ``rows`` of the n-gram, and
+    ``sketches`` the ``size`` and ``parity`` of each text's set. Any two groups with similar texts are
+    linked, directly or through others.
+    """
+
+    def meet(table: pa.Table, starts: np.ndarray) -> np.ndarray:
+        near = sketch_test(table.column("parity").to_pylist(), table.column("size").to_numpy())
+        return table.column("component").to_numpy()[joining_pairs(table, starts, near)]
+
+    rows = rare.join(sketches, "key").withColumn("parts", F.ceil(F.col("rows") / BLOCK_TEXTS).cast("int"))
+    return met_in_blocks(rows, "gram", ["component", "size", "parity"], meet)
+
+
+def links_between(near: DataFrame, sketches: DataFrame, groups: DataFrame, texts: DataFrame) -> DataFrame:
+    """Pairs of similar texts (``key``, ``other``) that join all groups with similar texts.
+
+    ``near`` links the groups to be compared. One text of several equal ones in a group is enough.
+    """
+    families = components(near).select(F.explode(F.array("key", "component")).alias("component"), F.col("component").alias("family")).distinct()
+    placed = sketches.select("key", "size").join(groups, "key", "left").withColumn("component", F.coalesce("component", "key"))
+    members = checkpoint(placed.join(broadcast_if_small(families), "component"))
+    parts = members.groupBy("family").agg(F.ceil(F.sum("size") / BLOCK_NGRAMS).cast("int").alias("parts"))
+    members = members.join(broadcast_if_small(parts), "family").drop("size")
+    rows = texts.join(broadcast_if_small(members), "key").withColumn("digest", F.sha2("body", 256)).dropDuplicates(["component", "digest"])
+
+    def meet(table: pa.Table, starts: np.ndarray) -> np.ndarray:
+        sets = [ngrams(text.as_py()) for text in table.column("body")]
+        near = sketch_test([parity(grams, 16) for grams in sets], np.array([len(grams) for grams in sets]))
+        pairs = joining_pairs(table, starts, near, lambda one, two: similar(sets[one], sets[two]))
+        return table.column("key").to_numpy()[pairs]
+
+    return met_in_blocks(rows, "family", ["key", "component", "body"], meet)
+
+
 def near_in_content(pairs: DataFrame, histograms: DataFrame) -> DataFrame:
     """The pairs (``key``, ``other``) whose histograms allow them to be similar."""
     others = histograms.select(F.col("key").alias("other"), F.col("histogram").alias("other_histogram"))
@@ -390,7 +464,8 @@ def similar_groups(df: DataFrame, key: str = "doc_id", text: str = "text") -> Da
     # A key with several texts has no histogram, so that its pairs are always verified.
     versions = F.count(F.lit(1))
     histograms = marked.where("size >= 0").groupBy("key").agg(F.when(versions == 1, F.max("histogram")).alias("histogram"))
-    sketches = marked.where("size >= 0").groupBy("key").agg(F.max("size").alias("size"), F.when(versions == 1, F.max("parity")).alias("parity"))
+    alike = (F.min("size") == F.max("size")) & (F.min("parity") == F.max("parity"))
+    sketches = marked.where("size >= 0").groupBy("key").agg(F.max("size").alias("size"), F.when(alike, F.max("parity")).alias("parity"))
     pairs = near_in_size(shared.where("key <> other").select("key", "other").distinct(), ranges)
     pairs = checkpoint(near_in_content(pairs, histograms))
     links = checkpoint(verified(pairs, texts))
@@ -401,9 +476,8 @@ def similar_groups(df: DataFrame, key: str = "doc_id", text: str = "text") -> Da
     apart = checkpoint(across_groups(shared.select("key", "signature"), placed, "signature").select("key").distinct())
     rare = rare_ngrams(texts.join(broadcast_if_small(apart), "key", "left_semi"))
     rare = staged(across_groups(rare, placed, "gram"), "rare-ngrams")
-    more = near_in_size(staged(candidates(rare, sketches), "near-pairs"), ranges)
-    more = checkpoint(near_in_content(more, histograms).join(pairs, ["key", "other"], "left_anti"))
-    found = checkpoint(verified(more, texts))
+    near = checkpoint(near_groups(rare, sketches))
+    found = checkpoint(links_between(near, sketches, groups, texts))
     if not found.isEmpty():
         groups = components(links.unionByName(found))
     return sizes.join(groups, "key", "left").select(

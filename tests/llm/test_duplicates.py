@@ -5,6 +5,8 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 from ledgerline.llm import digest_index, jaccard_join, repeated_passages
 from pyspark.sql import functions as F
 
@@ -56,6 +58,44 @@ def test_similar_groups(spark, monkeypatch):
     assert got == sorted((k, len(s), top(k)) for (k, _), s in zip(rows, sets))
 
 
+def test_near_copies_are_reported_once_for_each_group():
+    # 300 rows in 60 groups, dealt into one block of 200 rows and one of 100; any two may be similar.
+    rows = np.arange(300)
+    zero = np.zeros(300, "i4")
+    table = pa.table({"component": rows % 60, "own": zero, "first": zero, "second": zero})
+    starts = (rows == 0) | (rows == 200)
+    one, two = jaccard_join.joining_pairs(table, starts, lambda one, two: np.full(len(one), True))
+    assert len(one) == 59 + 59 and all((one < 200) == (two < 200))
+
+
+def test_sketches_pass_all_similar_sets():
+    rng = np.random.default_rng(4)
+    sets = []
+    for size in (5, 40, 900, 2040, 4090, 9000):
+        base = rng.integers(0, 2**63, size, "u8")
+        sets += [np.unique(np.append(base[rng.integers(0, size // 9 + 1) :], rng.integers(0, 2**63, size // 12, "u8"))) for _ in range(8)]
+    size, (one, two) = np.array([len(x) for x in sets]), np.triu_indices(len(sets), 1)
+    alike = np.array([jaccard_join.similar(sets[a], sets[b]) for a, b in zip(one, two)])
+    for bits in (0.5, 16):
+        near = jaccard_join.sketch_test([jaccard_join.parity(x, bits) for x in sets], size)(one, two)
+        assert near[alike].all() and near.sum() < 1.5 * alike.sum()
+    assert jaccard_join.sketch_test([None, jaccard_join.parity(sets[0])], size[[0, 40]])(np.array([0]), np.array([1])).all()
+
+
+def test_links_between_groups(spark):
+    rng = random.Random(8)
+    base = words(rng, 200)
+    other = lambda start: base[:start] + words(rng, 12) + base[start + 12 :]
+    # Text 9 is similar to 1, but not to 0, the first of its group.
+    texts = {0: base[15:], 1: base, 9: base[:-20], 20: other(50), 21: words(rng, 200)}
+    frame = lambda rows, schema: spark.createDataFrame(rows, schema)
+    sketches = frame([(k, len(ngrams(" ".join(t)))) for k, t in texts.items()], "key long, size int")
+    bodies = frame([(k, " ".join(t).encode()) for k, t in texts.items()], "key long, body binary")
+    near = frame([(9, 0), (21, 20)], "key long, other long")
+    found = jaccard_join.links_between(near, sketches, frame([(1, 0)], "key long, component long"), bodies)
+    assert list(map(tuple, found.collect())) == [(9, 1)]
+
+
 def test_repeated_passages(spark):
     rng = random.Random(5)
     vocabulary = words(rng, 300)
